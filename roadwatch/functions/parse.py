@@ -41,13 +41,13 @@ def split_fields(value: Column) -> Column:
     return F.split(F.regexp_replace(value, _TRAILING_EMPTY_FIELDS, ""), ",", -1)
 
 
-def parse_columns(value: Column) -> dict[str, Column]:
-    """Typed columns and the reject reason of one line.
+def parse_columns(fields: Column) -> dict[str, Column]:
+    """Typed columns and the reject reason of a line split by :func:`split_fields`.
 
     Returns expressions for the eight report fields (null when the line is
-    rejected) and ``reason`` (null when accepted).
+    rejected) and ``reason`` (null when accepted). Pass a column that already
+    holds the split fields so that each line is split once.
     """
-    fields = split_fields(value)
     field = {name: F.get(fields, idx) for name, idx, _ in _NUMERIC_FIELDS}
     cast = {name: field[name].try_cast(t) for name, _, t in _NUMERIC_FIELDS}
 

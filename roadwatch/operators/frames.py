@@ -15,8 +15,8 @@ The plan never puts a whole key into one task:
 3. The last three rows of every bucket (its tail) form a small table ordered
    per key; from it, each bucket learns the three rows before its start
    ("ghosts"), however many empty buckets lie between.
-4. Only the first three rows of each bucket are joined with their bucket's
-   ghosts. Copies are expanded back into reports at the end.
+4. Rows are joined with their bucket's ghosts without moving the rows, and
+   copies are expanded back into reports at the end.
 """
 
 from __future__ import annotations
@@ -92,11 +92,14 @@ def order_rows(reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_
 
 
 def _with_predecessors(o: Ordered) -> DataFrame:
-    """Distinct rows with ``_preds``: up to three preceding distinct rows, nearest first."""
+    """Distinct rows with ``_preds``: up to three preceding distinct rows, nearest first.
+
+    Every row is joined with its bucket's ghosts; the rows are already
+    partitioned by (key, bucket), so only the small ghost table moves.
+    """
     lags = F.array("_l1", "_l2", "_l3")
-    body = o.rows.filter(F.col("_rn") > FRAME - 1).withColumn("_preds", lags)
-    heads = join_on_keys(o.rows.filter(F.col("_rn") <= FRAME - 1), o.ghosts, o.keys + ["_b"])
-    heads = heads.withColumn(
+    rows = join_on_keys(o.rows, o.ghosts, o.keys + ["_b"])
+    return rows.withColumn(
         "_preds",
         F.slice(
             F.concat(
@@ -107,63 +110,73 @@ def _with_predecessors(o: Ordered) -> DataFrame:
             FRAME - 1,
         ),
     ).drop("_ghosts")
-    return body.unionByName(heads)
 
 
-def report_frames(reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
-    """One row per report: keys, ``time_s``, ``pos``, ``seg``, ``frame_size``,
-    ``frame_start`` (time of the frame's first report) and ``frame_same_pos``."""
-    o = order_rows(reports, keys, bucket_s)
-    keys = o.keys
-    rows = _with_predecessors(o)
-    # Up to three reports before the distinct row's first copy, nearest first.
+def _frames_of_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per distinct row, the frames of its copies: one element for each of the
+    first three copies, which see different frames, and one element standing
+    for all further copies (``_repeat`` of them), whose frames hold copies only."""
     earlier = F.slice(
         F.flatten(
             F.transform(
                 F.col("_preds"),
                 lambda e: F.array_repeat(
-                    F.struct(e["t"].alias("t"), e["p"].alias("p")), F.least(e["c"], F.lit(FRAME - 1)).cast("int")
+                    F.struct(e["t"].alias("t"), e["p"].alias("p")),
+                    F.least(e["c"], F.lit(FRAME - 1)).cast("int"),
                 ),
             )
         ),
         1,
         FRAME - 1,
     )
-    rows = rows.select(*keys, "time_s", "pos", "seg", "_cnt", earlier.alias("_e"))
 
-    # Copies 1..3 of a distinct row each see a different frame.
-    first = rows.select(
-        *keys, "time_s", "pos", "seg", "_e", F.explode(F.sequence(F.lit(1), F.least(F.col("_cnt"), F.lit(FRAME - 1)).cast("int"))).alias("_i")
-    )
-    m = F.least(F.lit(FRAME) - F.col("_i"), F.size("_e"))
-    first = first.select(
-        *keys,
-        "time_s",
-        "pos",
-        "seg",
-        (F.col("_i") + m).cast("int").alias("frame_size"),
-        F.when(m > 0, F.element_at("_e", m.cast("int"))["t"]).otherwise(F.col("time_s")).alias("frame_start"),
-        F.forall(F.slice("_e", 1, m.cast("int")), lambda e: e["p"] == F.col("pos")).alias("frame_same_pos"),
-    )
-    # Copies 4.. of a distinct row see a frame of copies only.
-    rest = rows.filter(F.col("_cnt") > FRAME - 1).select(
-        *keys,
-        "time_s",
-        "pos",
-        "seg",
-        F.lit(FRAME).alias("frame_size"),
+    def copy_frame(i):
+        m = F.least(F.lit(FRAME) - i, F.size(F.col("_e")))
+        return F.struct(
+            (i + m).cast("int").alias("frame_size"),
+            F.when(m > 0, F.element_at(F.col("_e"), m)["t"]).otherwise(F.col("time_s")).alias("frame_start"),
+            F.forall(F.slice(F.col("_e"), 1, m), lambda e: e["p"] == F.col("pos")).alias("frame_same_pos"),
+            F.lit(1).cast("bigint").alias("_repeat"),
+        )
+
+    bulk = F.struct(
+        F.lit(FRAME).cast("int").alias("frame_size"),
         F.col("time_s").alias("frame_start"),
         F.lit(True).alias("frame_same_pos"),
         (F.col("_cnt") - (FRAME - 1)).alias("_repeat"),
     )
-    return first.unionByName(repeat_rows(rest, "_repeat"))
+    firsts = F.transform(F.sequence(F.lit(1), F.least(F.col("_cnt"), F.lit(FRAME - 1)).cast("int")), copy_frame)
+    elements = F.concat(firsts, F.when(F.col("_cnt") > FRAME - 1, F.array(bulk)).otherwise(F.array().cast(firsts_type())))
+    return rows.select(*keys, "time_s", "pos", "seg", "_cnt", earlier.alias("_e")).select(
+        *keys, "time_s", "pos", "seg", F.explode(elements).alias("_f")
+    ).select(*keys, "time_s", "pos", "seg", "_f.*")
+
+
+def firsts_type() -> str:
+    return "array<struct<frame_size:int,frame_start:bigint,frame_same_pos:boolean,_repeat:bigint>>"
+
+
+def report_frames(
+    reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S, only_full_same_pos: bool = False
+) -> DataFrame:
+    """One row per report: keys, ``time_s``, ``pos``, ``seg``, ``frame_size``,
+    ``frame_start`` (time of the frame's first report) and ``frame_same_pos``.
+
+    With ``only_full_same_pos`` only frames of four reports at one position are
+    kept, before copies are expanded.
+    """
+    o = order_rows(reports, keys, bucket_s)
+    frames = _frames_of_copies(_with_predecessors(o), o.keys)
+    if only_full_same_pos:
+        frames = frames.filter((F.col("frame_size") == FRAME) & F.col("frame_same_pos"))
+    return repeat_rows(frames, "_repeat")
 
 
 def full_frames_at_one_position(reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Frames of four reports sharing one position: start_time, end_time,
     keys, seg of the fourth report and the position."""
-    f = report_frames(reports, keys, bucket_s)
-    return f.filter((F.col("frame_size") == FRAME) & F.col("frame_same_pos")).select(
+    f = report_frames(reports, keys, bucket_s, only_full_same_pos=True)
+    return f.select(
         F.col("frame_start").alias("start_time"),
         F.col("time_s").alias("end_time"),
         *keys,

@@ -16,8 +16,9 @@ rows, as vehicle id "0" does in real feeds):
    bucket's last one. That is resolved on one row per (key, bucket), and the
    local sessions are merged into whole sessions by a final aggregate.
 
-Every measure must merge with ``sum``, ``min`` or ``max`` (booleans merge with
-``max`` as a logical or, structs with ``min``/``max`` in field order).
+A measure is given twice: as an aggregate over reports, and as an aggregate
+that merges its own partial values (from disjoint sets of seconds) into one.
+Measures are kept to fixed-width types so every step is a hash aggregate.
 """
 
 from __future__ import annotations
@@ -37,17 +38,39 @@ _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 @dataclass(frozen=True)
 class Measure:
-    """A per-session value: ``value`` per report, merged with ``merge``."""
+    """A per-session value: ``first`` aggregates reports, ``again`` merges
+    partial values of the measure (referenced by ``name``) and of others."""
 
     name: str
-    value: Column
-    merge: str
+    first_agg: Column
+    again_agg: Column
 
     def first(self) -> Column:
-        return _MERGE[self.merge](self.value).alias(self.name)
+        return self.first_agg.alias(self.name)
 
     def again(self) -> Column:
-        return _MERGE[self.merge](F.col(self.name)).alias(self.name)
+        return self.again_agg.alias(self.name)
+
+
+def simple(name: str, value: Column, merge: str) -> Measure:
+    """A measure merged the same way at every level: ``sum``, ``min`` or ``max``
+    (``max`` of booleans is a logical or)."""
+    return Measure(name, _MERGE[merge](value), _MERGE[merge](F.col(name)))
+
+
+def extreme_point(time_name: str, pos_name: str, where: Column, earliest: bool) -> list[Measure]:
+    """Time and position of the earliest (or latest) report satisfying
+    ``where``; on a time tie the lowest (or highest) position."""
+    t, p = F.col("time_s"), F.col("pos")
+    if earliest:
+        return [
+            Measure(time_name, F.min(F.when(where, t)), F.min(time_name)),
+            Measure(pos_name, F.min(F.when(where, p)), F.min_by(pos_name, time_name)),
+        ]
+    return [
+        Measure(time_name, F.max(F.when(where, t)), F.max(time_name)),
+        Measure(pos_name, F.max(F.when(where, p)), F.max_by(pos_name, time_name)),
+    ]
 
 
 def gap_sessions(

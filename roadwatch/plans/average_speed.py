@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.speed import kmh, metres_per_second, mph
-from roadwatch.operators.sessions import DEFAULT_BUCKET_S, Measure, gap_sessions
+from roadwatch.operators.sessions import DEFAULT_BUCKET_S, Measure, extreme_point, gap_sessions, simple
 from roadwatch.schema import (
     AVERAGE_SPEED_FINE_COLUMNS,
     CORRIDOR_END_SEG,
@@ -48,25 +48,20 @@ def guard_after(end: Column) -> Column:
 def _corridor_measures(start: Column, end: Column) -> list[Measure]:
     seg = F.col("seg")
     at_end = (seg == start) | (seg == end)
-    point = F.struct(F.col("time_s").alias("t"), F.col("pos").alias("p"))
     return [
-        Measure("n_reports", F.lit(1).cast("bigint"), "sum"),
-        Measure("saw_before", seg == guard_before(start), "max"),
-        Measure("saw_after", seg == guard_after(end), "max"),
+        simple("n_reports", F.lit(1).cast("bigint"), "sum"),
+        simple("saw_before", seg == guard_before(start), "max"),
+        simple("saw_after", seg == guard_after(end), "max"),
         # Earliest end-segment report, lowest position on a time tie; latest, highest.
-        Measure("entry", F.when(at_end, point), "min"),
-        Measure("exit", F.when(at_end, point), "max"),
+        *extreme_point("entry_time", "entry_pos", at_end, earliest=True),
+        *extreme_point("exit_time", "exit_pos", at_end, earliest=False),
     ]
 
 
 def _crossing_columns(sessions: DataFrame) -> DataFrame:
-    mps = metres_per_second(F.col("entry.t"), F.col("entry.p"), F.col("exit.t"), F.col("exit.p"))
+    mps = metres_per_second(F.col("entry_time"), F.col("entry_pos"), F.col("exit_time"), F.col("exit_pos"))
     return sessions.select(
         "*",
-        F.col("entry.t").alias("entry_time"),
-        F.col("entry.p").alias("entry_pos"),
-        F.col("exit.t").alias("exit_time"),
-        F.col("exit.p").alias("exit_pos"),
         mps.alias("avg_mps"),
         kmh(mps).alias("avg_kmh"),
         mph(mps).alias("avg_mph"),
@@ -118,7 +113,7 @@ def corridor_crossings(
     """Every complete crossing with entry, exit and average speed, fined or
     not; speeds are null when entry and exit share a time."""
     s = corridor_session_table(reports, start, end, gap_s, bucket_s)
-    s = s.filter(F.col("saw_before") & F.col("saw_after") & F.col("entry").isNotNull())
+    s = s.filter(F.col("saw_before") & F.col("saw_after") & F.col("entry_time").isNotNull())
     return _crossing_columns(s).select(
         *TRAJECTORY,
         "entry_time",
@@ -181,11 +176,11 @@ def section_control_fines(
     each. Columns: section_id, entry_time, exit_time, vid, xway, dir, avg_mph."""
     paired = _sections_for_reports(reports, sections)
     measures = _corridor_measures(F.col("start_seg"), F.col("end_seg")) + [
-        Measure("limit_mph", F.col("limit_mph"), "max")
+        simple("limit_mph", F.col("limit_mph"), "max")
     ]
     keys = ("section_id",) + TRAJECTORY
     s = gap_sessions(paired, keys, gap_s, measures, bucket_s=bucket_s)
-    s = s.filter(F.col("saw_before") & F.col("saw_after") & F.col("entry").isNotNull())
+    s = s.filter(F.col("saw_before") & F.col("saw_after") & F.col("entry_time").isNotNull())
     c = _crossing_columns(s)
     return c.filter(F.col("avg_mph") > F.col("limit_mph")).select(
         "section_id", "entry_time", "exit_time", *TRAJECTORY, "avg_mph"
