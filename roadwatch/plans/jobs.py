@@ -198,3 +198,19 @@ def _oracles():
 # Oracle texts for DuckDB: all alerts in the shared layout, over a view named
 # position_reports, and over the accepted lines of a view named report_lines.
 DETECT_FROM_REPORT_TABLE_SQL, DETECT_FROM_REPORT_FILES_SQL = _oracles()
+
+
+def read_alerts_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read back one alert output written by a job (batch or streaming) with
+    its detector's typed columns. Ids never hold commas in parsed feeds."""
+    f = F.split(F.col("value"), ",", -1)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder.rstrip("/") + "/" + name)
+    if name == SPEED_FINES_FILE:
+        cols = [("time_s", 0, "bigint"), ("vid", 1, None), ("xway", 2, None), ("seg", 3, "int"), ("dir", 4, "int"), ("spd", 5, "int")]
+    elif name == AVERAGE_SPEED_FINES_FILE:
+        cols = [("entry_time", 0, "bigint"), ("exit_time", 1, "bigint"), ("vid", 2, None), ("xway", 3, None), ("dir", 4, "int"), ("avg_mph", 5, "double")]
+    elif name == ACCIDENTS_FILE:
+        cols = [("start_time", 0, "bigint"), ("end_time", 1, "bigint"), ("vid", 2, None), ("xway", 3, None), ("seg", 4, "int"), ("dir", 5, "int"), ("pos", 6, "int")]
+    else:
+        raise ValueError(name)
+    return lines.select(*[(F.get(f, i).cast(t) if t else F.get(f, i)).alias(c) for c, i, t in cols])

@@ -1,0 +1,114 @@
+"""Streaming input: feed files as they arrive, typed, plus end-of-input markers.
+
+Feed files are read whole (``wholetext``) and split into lines by column
+expressions, which keeps every line byte for byte -- a byte-order mark and a
+final carriage return included -- and numbers lines exactly without any
+aggregation, so the read stays stateless. A feed file is one arrival window of
+one collector, so its size is bounded by the arrival rate, not by the data
+set.
+
+A finite replay ends with a heartbeat: a report far beyond any accepted time
+(``|time_s| <= 10**11``) from a vehicle id containing a comma, which no
+accepted line can carry. It moves the event-time watermark past every open
+session and frame so they close; detectors never emit it.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadwatch.functions.parse import MAX_ABS_TIME_S
+from roadwatch.operators.ingest import classify_lines
+from roadwatch.schema import LINE_FIELDS
+
+# Stream event time counts one report second as one millisecond, shifted by
+# this origin: every accepted time (|time_s| <= 10**11) then maps to a
+# positive timestamp that Arrow and pandas can carry (years 1970-1977), and
+# the watermark, which starts at 0, never treats a first report as late.
+ORIGIN_S = MAX_ABS_TIME_S + 86_400
+# One report second of delay, in the scaled clock.
+WATERMARK_DELAY = "1 millisecond"
+
+HEARTBEAT_VID = "end,of,input"
+HEARTBEAT_TIME_S = MAX_ABS_TIME_S + 3_600
+
+
+def event_time(time_s: Column) -> Column:
+    return F.timestamp_millis(time_s + F.lit(ORIGIN_S))
+
+
+def event_ms_to_time_s(ms: int) -> int:
+    """A watermark in epoch milliseconds as a report time."""
+    return ms - ORIGIN_S
+
+
+def time_s_to_event_ms(time_s):
+    return time_s + ORIGIN_S
+
+
+def feed_line_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every line of every feed file arriving under ``feed_dir``: feed_file
+    (relative path), line_no and value, byte for byte."""
+    from roadwatch.sources.feed_files import qualified_path
+
+    prefix = qualified_path(spark, feed_dir).rstrip("/") + "/"
+    files = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .load(feed_dir)
+        .select(F.col("_metadata.file_path").alias("_path"), F.split("value", "\n", -1).alias("_lines"))
+    )
+    lines = files.select("_path", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_i", "value"))
+    # The element after a final line feed is not a line.
+    lines = lines.filter(~((F.col("_i") == F.col("_n") - 1) & (F.col("value") == "")))
+    return lines.select(
+        F.expr(f"substr(_path, {len(prefix) + 1})").alias("feed_file"),
+        (F.col("_i") + 1).cast("int").alias("line_no"),
+        "value",
+    )
+
+
+def typed_report_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Accepted reports of arriving feed lines (the eight typed columns)."""
+    c = classify_lines(feed_line_stream(spark, feed_dir))
+    return c.filter(F.col("reason").isNull()).select(*LINE_FIELDS)
+
+
+def heartbeat_stream(spark: SparkSession, control_dir: str) -> DataFrame:
+    """Heartbeat reports written by :func:`write_heartbeat`, typed like reports."""
+    return (
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", "true")
+        .load(control_dir)
+        .select(
+            F.col("value").cast("bigint").alias("time_s"),
+            F.lit(HEARTBEAT_VID).alias("vid"),
+            F.lit(0).alias("spd"),
+            F.lit("").alias("xway"),
+            F.lit(0).cast("smallint").alias("lane"),
+            F.lit(0).alias("dir"),
+            F.lit(0).alias("seg"),
+            F.lit(0).alias("pos"),
+        )
+    )
+
+
+def write_heartbeat(spark: SparkSession, control_dir: str) -> None:
+    """Add one heartbeat file under ``control_dir``."""
+    (
+        spark.createDataFrame([(str(HEARTBEAT_TIME_S),)], "value string")
+        .coalesce(1)
+        .write.text(control_dir.rstrip("/") + f"/hb-{uuid.uuid4().hex[:12]}")
+    )
+
+
+def with_heartbeat(spark: SparkSession, reports: DataFrame, control_dir: str | None) -> DataFrame:
+    """``reports`` with heartbeats appended (after any filter) and an event-time
+    watermark with a one-second delay."""
+    if control_dir is not None:
+        reports = reports.unionByName(heartbeat_stream(spark, control_dir).select(*reports.columns))
+    return reports.withColumn("event_ts", event_time(F.col("time_s"))).withWatermark("event_ts", WATERMARK_DELAY)
