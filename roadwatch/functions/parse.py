@@ -41,30 +41,31 @@ def split_fields(value: Column) -> Column:
     return F.split(F.regexp_replace(value, _TRAILING_EMPTY_FIELDS, ""), ",", -1)
 
 
-def parse_columns(fields: Column) -> dict[str, Column]:
-    """Typed columns and the reject reason of a line split by :func:`split_fields`.
+def cast_columns(fields: Column) -> dict[str, Column]:
+    """Each numeric field cast to its type; null when it does not fit."""
+    return {name: F.get(fields, idx).try_cast(t) for name, idx, t in _NUMERIC_FIELDS}
 
-    Returns expressions for the eight report fields (null when the line is
-    rejected) and ``reason`` (null when accepted). Pass a column that already
-    holds the split fields so that each line is split once.
-    """
-    field = {name: F.get(fields, idx) for name, idx, _ in _NUMERIC_FIELDS}
-    cast = {name: field[name].try_cast(t) for name, _, t in _NUMERIC_FIELDS}
 
+def reason_column(fields: Column, cast: dict[str, Column]) -> Column:
+    """The first failing check of a split line ('fields', 'number', 'range'),
+    or null when it parses. ``cast`` holds the :func:`cast_columns` values."""
     n_ok = F.size(fields) == 8
     numbers_ok = F.lit(True)
-    for name, _, _ in _NUMERIC_FIELDS:
-        numbers_ok = numbers_ok & F.coalesce(field[name].rlike(_NUMBER), F.lit(False))
+    for name, idx, _ in _NUMERIC_FIELDS:
+        numbers_ok = numbers_ok & F.coalesce(F.get(fields, idx).rlike(_NUMBER), F.lit(False))
     range_ok = F.lit(True)
     for name, _, _ in _NUMERIC_FIELDS:
         range_ok = range_ok & cast[name].isNotNull()
     range_ok = range_ok & (F.abs(cast["time_s"]) <= F.lit(MAX_ABS_TIME_S))
-
-    reason = (
+    return (
         F.when(~n_ok, F.lit(REASON_FIELDS))
         .when(~numbers_ok, F.lit(REASON_NUMBER))
         .when(~range_ok, F.lit(REASON_RANGE))
     )
+
+
+def typed_columns(fields: Column, cast: dict[str, Column], reason: Column) -> dict[str, Column]:
+    """The eight report fields of a split line, null when it was rejected."""
     ok = reason.isNull()
     return {
         "time_s": F.when(ok, cast["time_s"]),
@@ -75,5 +76,4 @@ def parse_columns(fields: Column) -> dict[str, Column]:
         "dir": F.when(ok, F.when(cast["dir"] == 0, F.lit(0)).otherwise(F.lit(1))),
         "seg": F.when(ok, cast["seg"]),
         "pos": F.when(ok, cast["pos"]),
-        "reason": reason,
     }

@@ -12,19 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.parse import parse_columns, split_fields
+from roadwatch.functions.parse import cast_columns, reason_column, split_fields, typed_columns
 from roadwatch.schema import LINE_FIELDS
 
 REPORT_LINE_COLUMNS = ("feed_file", "line_no") + LINE_FIELDS
 
 
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the eight typed fields (null when rejected) and ``reason`` (null when accepted)."""
-    split = lines.withColumn("_fields", split_fields(F.col(value_col)))
-    parsed = parse_columns(F.col("_fields"))
-    return split.select(
-        *lines.columns, *[parsed[c].alias(c) for c in LINE_FIELDS], parsed["reason"].alias("reason")
+    """Add the eight typed fields (null when rejected) and ``reason`` (null when accepted).
+
+    Each line is split once, each field cast once, and the reason computed
+    once. The split fields and the reason are produced by one-row generators:
+    a filter on the reason then stays above them instead of being pushed
+    down with the whole parse copied into it.
+    """
+    fields = F.col("_fields")
+    split = lines.select(
+        *lines.columns, F.inline(F.array(F.struct(split_fields(F.col(value_col)).alias("_fields"))))
     )
+    casts = cast_columns(fields)
+    cast = split.select("*", *[c.alias(f"_c_{n}") for n, c in casts.items()])
+    cast_refs = {n: F.col(f"_c_{n}") for n in casts}
+    checked = cast.select("*", F.inline(F.array(F.struct(reason_column(fields, cast_refs).alias("reason")))))
+    typed = typed_columns(fields, cast_refs, F.col("reason"))
+    return checked.select(*lines.columns, *[typed[c].alias(c) for c in LINE_FIELDS], "reason")
 
 
 def accepted(classified: DataFrame) -> DataFrame:

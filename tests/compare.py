@@ -22,6 +22,10 @@ def duckdb_rows(data_dir: str, sql: str, tables=("position_reports", "report_lin
 def _norm(v):
     if v is None:
         return (0, "")
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return (1, v.isoformat())
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
