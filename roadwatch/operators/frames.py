@@ -11,7 +11,8 @@ The plan never puts a whole key into one task:
 1. Identical rows are counted once (``_cnt``), on a shuffle over all columns,
    so a large group of copies costs one row.
 2. Distinct rows are cut into fixed event-time buckets and ordered within each
-   (key, bucket) by a window, which yields in-bucket predecessors.
+   (key, bucket) by a window, which yields in-bucket predecessors. A bucket
+   that holds too many distinct rows of one key is cut further, into seconds.
 3. The last three rows of every bucket (its tail) form a small table ordered
    per key; from it, each bucket learns the three rows before its start
    ("ghosts"), however many empty buckets lie between.
@@ -31,6 +32,8 @@ from roadwatch.operators.expand import repeat_rows
 from roadwatch.operators.keys import join_on_keys
 
 DEFAULT_BUCKET_S = 3600
+# A fixed bucket of one key holding more distinct rows than this is cut into seconds.
+DEFAULT_HOT_ROWS = 1_000_000
 FRAME = 4
 
 
@@ -47,13 +50,43 @@ class Ordered:
     ghosts: DataFrame
 
 
-def order_rows(reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S) -> Ordered:
+def _buckets(distinct: DataFrame, keys: list[str], bucket_s: int, hot_rows: int) -> DataFrame:
+    """Add ``_b``, the bucket of each distinct row: the start second of its
+    fixed bucket, or, inside a hot bucket (more than ``hot_rows`` distinct rows
+    of one key), the row's own second. Bucket ids grow with time, so buckets
+    stay contiguous ranges of the report order.
+
+    The hot-bucket list is small by construction (each entry stands for more
+    than ``hot_rows`` rows); it is joined back without a hint, so adaptive
+    execution broadcasts it once measured, and splits the shuffle of a skewed
+    bucket otherwise.
+    """
+    start = F.floor(F.col("time_s") / F.lit(bucket_s)) * F.lit(bucket_s)
+    distinct = distinct.withColumn("_cb", start)
+    hot = (
+        distinct.groupBy(*keys, "_cb")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > hot_rows)
+        .select(*keys, "_cb", F.lit(True).alias("_hot"))
+    )
+    marked = join_on_keys(distinct, hot, keys + ["_cb"], "left")
+    return marked.withColumn(
+        "_b", F.when(F.col("_hot"), F.col("time_s")).otherwise(F.col("_cb"))
+    ).drop("_cb", "_hot")
+
+
+def order_rows(
+    reports: DataFrame,
+    keys: Sequence[str],
+    bucket_s: int = DEFAULT_BUCKET_S,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> Ordered:
     if bucket_s < 1:
         raise ValueError("bucket_s must be positive")
     keys = list(keys)
     kb = keys + ["_b"]
     distinct = reports.groupBy(*keys, "time_s", "pos", "seg").agg(F.count(F.lit(1)).alias("_cnt"))
-    distinct = distinct.withColumn("_b", F.floor(F.col("time_s") / F.lit(bucket_s)))
+    distinct = _buckets(distinct, keys, bucket_s, hot_rows)
 
     w = Window.partitionBy(*kb).orderBy("time_s", "pos", "seg")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -157,7 +190,11 @@ def firsts_type() -> str:
 
 
 def report_frames(
-    reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S, only_full_same_pos: bool = False
+    reports: DataFrame,
+    keys: Sequence[str],
+    bucket_s: int = DEFAULT_BUCKET_S,
+    only_full_same_pos: bool = False,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """One row per report: keys, ``time_s``, ``pos``, ``seg``, ``frame_size``,
     ``frame_start`` (time of the frame's first report) and ``frame_same_pos``.
@@ -165,17 +202,19 @@ def report_frames(
     With ``only_full_same_pos`` only frames of four reports at one position are
     kept, before copies are expanded.
     """
-    o = order_rows(reports, keys, bucket_s)
+    o = order_rows(reports, keys, bucket_s, hot_rows)
     frames = _frames_of_copies(_with_predecessors(o), o.keys)
     if only_full_same_pos:
         frames = frames.filter((F.col("frame_size") == FRAME) & F.col("frame_same_pos"))
     return repeat_rows(frames, "_repeat")
 
 
-def full_frames_at_one_position(reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def full_frames_at_one_position(
+    reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Frames of four reports sharing one position: start_time, end_time,
     keys, seg of the fourth report and the position."""
-    f = report_frames(reports, keys, bucket_s, only_full_same_pos=True)
+    f = report_frames(reports, keys, bucket_s, only_full_same_pos=True, hot_rows=hot_rows)
     return f.select(
         F.col("frame_start").alias("start_time"),
         F.col("time_s").alias("end_time"),
@@ -185,12 +224,14 @@ def full_frames_at_one_position(reports: DataFrame, keys: Sequence[str], bucket_
     )
 
 
-def position_runs(reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def position_runs(
+    reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Maximal runs of consecutive reports (in order) at one position.
 
     One row per run: keys, ``pos``, ``start_time``, ``end_time``, ``n_reports``.
     """
-    o = order_rows(reports, keys, bucket_s)
+    o = order_rows(reports, keys, bucket_s, hot_rows)
     keys = o.keys
     kb = keys + ["_b"]
     local = o.rows.groupBy(*kb, "_ls").agg(

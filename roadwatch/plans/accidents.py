@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from roadwatch.operators.filters import filter_stopped
 from roadwatch.operators.frames import (
     DEFAULT_BUCKET_S,
+    DEFAULT_HOT_ROWS,
     FRAME,
     full_frames_at_one_position,
     position_runs,
@@ -33,23 +34,25 @@ def _keep(reports: DataFrame) -> DataFrame:
     return reports.select(*TRAJECTORY, "time_s", "pos", "seg")
 
 
-def accidents(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def accidents(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Alerts for every four successive stopped reports at one position:
     start_time, end_time, vid, xway, seg (of the fourth report), dir, pos."""
     stopped = _keep(filter_stopped(reports))
-    return full_frames_at_one_position(stopped, TRAJECTORY, bucket_s).select(*ACCIDENT_COLUMNS)
+    return full_frames_at_one_position(stopped, TRAJECTORY, bucket_s, hot_rows).select(*ACCIDENT_COLUMNS)
 
 
-def stationary_frames_any_speed(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def stationary_frames_any_speed(
+    reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """As :func:`accidents` but over every report whatever its speed, null included."""
-    return full_frames_at_one_position(_keep(reports), TRAJECTORY, bucket_s).select(*ACCIDENT_COLUMNS)
+    return full_frames_at_one_position(_keep(reports), TRAJECTORY, bucket_s, hot_rows).select(*ACCIDENT_COLUMNS)
 
 
-def stop_count_frames(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def stop_count_frames(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """For every stopped report, the frame of its trajectory's last four
     stopped reports: frame_size, frame_start and whether all share its position."""
     stopped = _keep(filter_stopped(reports))
-    return report_frames(stopped, TRAJECTORY, bucket_s).select(
+    return report_frames(stopped, TRAJECTORY, bucket_s, hot_rows=hot_rows).select(
         *TRAJECTORY,
         "time_s",
         "pos",
@@ -60,11 +63,11 @@ def stop_count_frames(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> D
     )
 
 
-def stop_episodes(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def stop_episodes(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Maximal runs of a trajectory's stopped reports at one position that hold
     at least four reports, with the number of alerts each gives."""
     stopped = _keep(filter_stopped(reports))
-    runs = position_runs(stopped, TRAJECTORY, bucket_s)
+    runs = position_runs(stopped, TRAJECTORY, bucket_s, hot_rows)
     return runs.filter(F.col("n_reports") >= FRAME).select(
         *TRAJECTORY,
         "pos",

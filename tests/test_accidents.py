@@ -99,3 +99,19 @@ def test_any_speed_frames_include_every_accident(reports):
     assert alerts(reports, rows) == []
     anys = sorted((r.start_time, r.end_time) for r in stationary_frames_any_speed(df).collect())
     assert anys == [(0, 90), (30, 120)]
+
+
+@pytest.mark.parametrize("hot_rows", [1, 2, 1_000_000])
+def test_hot_buckets_cut_into_seconds_give_the_same_result(reports, hot_rows):
+    rows = stops([0, 0, 1, 1, 1, 2, 3, 3, 4, 40, 41, 42, 90, 91], pos=[5, 5, 5, 5, 6, 6, 6, 6, 6, 6, 6, 6, 6, 7])
+    rows += stops([1, 2, 3, 4, 5], vid="0", pos=9)
+    df = reports(rows)
+    base = sorted(tuple(r) for r in accidents(df, bucket_s=3600, hot_rows=10**9).collect())
+    got = sorted(tuple(r) for r in accidents(df, bucket_s=60, hot_rows=hot_rows).collect())
+    assert got == base and len(base) > 0
+    ep_base = sorted(tuple(r) for r in stop_episodes(df, bucket_s=3600, hot_rows=10**9).collect())
+    ep = sorted(tuple(r) for r in stop_episodes(df, bucket_s=60, hot_rows=hot_rows).collect())
+    assert ep == ep_base
+    fr_base = sorted(tuple(r) for r in stop_count_frames(df, bucket_s=3600, hot_rows=10**9).collect())
+    fr = sorted(tuple(r) for r in stop_count_frames(df, bucket_s=60, hot_rows=hot_rows).collect())
+    assert fr == fr_base
