@@ -35,6 +35,7 @@ DEFAULT_BUCKET_S = 3600
 # A fixed bucket of one key holding more distinct rows than this is cut into seconds.
 DEFAULT_HOT_ROWS = 1_000_000
 FRAME = 4
+_FRAME_ELEMENTS = "array<struct<frame_size:int,frame_start:bigint,frame_same_pos:boolean,_repeat:bigint>>"
 
 
 def _row() -> Column:
@@ -179,16 +180,13 @@ def _frames_of_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
         (F.col("_cnt") - (FRAME - 1)).alias("_repeat"),
     )
     firsts = F.transform(F.sequence(F.lit(1), F.least(F.col("_cnt"), F.lit(FRAME - 1)).cast("int")), copy_frame)
-    elements = F.concat(firsts, F.when(F.col("_cnt") > FRAME - 1, F.array(bulk)).otherwise(F.array().cast(firsts_type())))
+    no_bulk = F.array().cast(_FRAME_ELEMENTS)
+    elements = F.concat(firsts, F.when(F.col("_cnt") > FRAME - 1, F.array(bulk)).otherwise(no_bulk))
     return rows.select(*keys, "time_s", "pos", "seg", "_cnt", earlier.alias("_e")).select(
         *keys, "time_s", "pos", "seg", F.explode(elements).alias("_f")
     ).select(*keys, "time_s", "pos", "seg", "_f.*")
 
 
-def firsts_type() -> str:
-    return "array<struct<frame_size:int,frame_start:bigint,frame_same_pos:boolean,_repeat:bigint>>"
-
-
 def report_frames(
     reports: DataFrame,
     keys: Sequence[str],
