@@ -9,7 +9,8 @@ back in time they lie.
 The plan never puts a whole key into one task:
 
 1. Identical rows are counted once (``_cnt``), on a shuffle over all columns,
-   so a large group of copies costs one row.
+   so a large group of copies costs one row. The counted rows are written to
+   the checkpoint folder once; every later branch reads them from there.
 2. Distinct rows are cut into fixed event-time buckets and ordered within each
    (key, bucket) by a window, which yields in-bucket predecessors. A bucket
    that holds too many distinct rows of one key is cut further, into seconds.
@@ -51,6 +52,13 @@ class Ordered:
     ghosts: DataFrame
 
 
+def _reliable(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return df.checkpoint(eager=True)
+
+
 def _buckets(distinct: DataFrame, keys: list[str], bucket_s: int, hot_rows: int) -> DataFrame:
     """Add ``_b``, the bucket of each distinct row: the start second of its
     fixed bucket, or, inside a hot bucket (more than ``hot_rows`` distinct rows
@@ -64,9 +72,11 @@ def _buckets(distinct: DataFrame, keys: list[str], bucket_s: int, hot_rows: int)
     """
     start = F.floor(F.col("time_s") / F.lit(bucket_s)) * F.lit(bucket_s)
     distinct = distinct.withColumn("_cb", start)
+    # Counting through _cnt keeps this branch's input identical to the main
+    # one, so the distinct rows are computed and shuffled once and reused.
     hot = (
         distinct.groupBy(*keys, "_cb")
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.sum(F.signum("_cnt")).alias("_rows"))
         .filter(F.col("_rows") > hot_rows)
         .select(*keys, "_cb", F.lit(True).alias("_hot"))
     )
@@ -87,6 +97,10 @@ def order_rows(
     keys = list(keys)
     kb = keys + ["_b"]
     distinct = reports.groupBy(*keys, "time_s", "pos", "seg").agg(F.count(F.lit(1)).alias("_cnt"))
+    # Several branches read the distinct rows (hot buckets, ordering, ghosts).
+    # They are written once to the checkpoint folder, so the reports are
+    # scanned and shuffled once and lineage stays short.
+    distinct = _reliable(distinct)
     distinct = _buckets(distinct, keys, bucket_s, hot_rows)
 
     w = Window.partitionBy(*kb).orderBy("time_s", "pos", "seg")

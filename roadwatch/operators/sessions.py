@@ -13,8 +13,11 @@ rows, as vehicle id "0" does in real feeds):
    (key, bucket) finds the local session starts. A window partition never
    holds more than ``bucket_s`` rows, whatever the data volume.
 3. A bucket's first local session may continue the previous non-empty
-   bucket's last one. That is resolved on one row per (key, bucket), and the
-   local sessions are merged into whole sessions by a final aggregate.
+   bucket's last one. That is resolved by a window per key over local
+   sessions -- at most one per bucket plus one per real session start, so
+   bounded by the key's time span, not its rows -- and local sessions are
+   merged into whole sessions by a final aggregate. Every stage consumes the
+   one before it once, so the reports are scanned once.
 
 A measure is given twice: as an aggregate over reports, and as an aggregate
 that merges its own partial values (from disjoint sets of seconds) into one.
@@ -29,7 +32,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.keys import join_on_keys
 
 DEFAULT_BUCKET_S = 3600
 
@@ -103,34 +105,21 @@ def gap_sessions(
     )
     local = marked.groupBy(*kb, "_ls").agg(F.max("_t").alias("_last"), *[m.again() for m in measures])
 
-    wk = Window.partitionBy(*keys).orderBy("_b")
-    buckets = local.groupBy(*kb).agg(
-        F.min("_ls").alias("_bfirst"),
-        F.max("_last").alias("_blast"),
-        F.max("_ls").alias("_lsmax"),
-        F.count(F.lit(1)).alias("_nloc"),
+    # One row per local session, ordered per key. A bucket's first local
+    # session continues the previous one when the silence is short enough;
+    # every other local start is a true start. Session starts then carry
+    # forward as a running maximum.
+    wk = Window.partitionBy(*keys).orderBy("_b", "_ls")
+    first_in_bucket = F.lag("_b").over(wk).isNull() | (F.lag("_b").over(wk) != F.col("_b"))
+    prev_last = F.lag("_last").over(wk)
+    true_start = ~first_in_bucket | prev_last.isNull() | (F.col("_ls") - prev_last > gap_s)
+    starts = local.withColumn("_true", true_start).withColumn(
+        "_start",
+        F.max(F.when(F.col("_true"), F.col("_ls"))).over(
+            wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
-    buckets = buckets.withColumn("_prevlast", F.lag("_blast").over(wk))
-    buckets = buckets.withColumn(
-        "_fis", F.col("_prevlast").isNull() | (F.col("_bfirst") - F.col("_prevlast") > gap_s)
-    )
-    buckets = buckets.withColumn(
-        "_btrue", F.when(F.col("_nloc") > 1, F.col("_lsmax")).when(F.col("_fis"), F.col("_bfirst"))
-    )
-    buckets = buckets.withColumn(
-        "_carry",
-        F.last("_btrue", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    buckets = buckets.select(
-        *kb,
-        "_bfirst",
-        F.when(F.col("_fis"), F.col("_bfirst")).otherwise(F.col("_carry")).alias("_fstart"),
-    )
-
-    resolved = join_on_keys(local, buckets, kb).withColumn(
-        "_start", F.when(F.col("_ls") == F.col("_bfirst"), F.col("_fstart")).otherwise(F.col("_ls"))
-    )
-    sessions = resolved.groupBy(*keys, "_start").agg(
+    sessions = starts.groupBy(*keys, "_start").agg(
         F.max("_last").alias("end_time"), *[m.again() for m in measures]
     )
     return sessions.withColumnRenamed("_start", "start_time")
