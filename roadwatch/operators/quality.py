@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.ingest import _CLASSIFY_CTE, feed_window, ingest_reports
+from roadwatch.operators.ingest import _CLASSIFY_CTE, classify_lines, feed_window, ingest_reports
 from roadwatch.operators.keys import join_on_keys
 from roadwatch.schema import TRAJECTORY
 
@@ -105,36 +105,41 @@ def late_reports_per_window(lines: DataFrame, delay_s: int = 1) -> DataFrame:
     event-time watermark (greatest accepted time of earlier windows minus
     ``delay_s``), the reports at or behind it and how far behind the worst is.
 
-    The per-window summary holds one row per arrival window; its running
-    maximum is a window over that small table before it is joined back to the
-    reports.
+    Lines are parsed and reduced once, to one row per (window, file, report
+    time); the per-window summary, its running maximum (a window over one row
+    per arrival window) and the late counts are all computed from that.
     """
-    files = lines.groupBy(feed_window(F.col("feed_file")).alias("batch")).agg(
-        F.countDistinct("feed_file").alias("files")
+    classified = classify_lines(lines).select(
+        feed_window(F.col("feed_file")).alias("batch"),
+        "feed_file",
+        F.when(F.col("reason").isNull(), F.col("time_s")).alias("time_s"),
+    )
+    per_time = classified.groupBy("batch", "feed_file", "time_s").agg(F.count(F.lit(1)).alias("_n"))
+    accepted_n = F.when(F.col("time_s").isNotNull(), F.col("_n"))
+    windows = per_time.groupBy("batch").agg(
+        F.countDistinct("feed_file").alias("files"),
+        F.coalesce(F.sum(accepted_n), F.lit(0)).alias("accepted"),
+        F.max("time_s").alias("_max"),
     )
-    reports = ingest_reports(lines).select("time_s", feed_window(F.col("feed_file")).alias("batch"))
-    top = reports.groupBy("batch").agg(F.max("time_s").alias("_max"))
-    windows = join_on_keys(files, top, ["batch"], "left")
     order = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     windows = windows.withColumn("watermark", F.max("_max").over(order) - F.lit(delay_s)).drop("_max")
     # One row per arrival window: adaptive execution broadcasts it once its
     # measured size is small, and keeps a shuffle join otherwise.
-    wm = windows.select("batch", "watermark")
     is_late = F.col("time_s") <= F.col("watermark")
-    per_batch = (
-        reports.join(wm, "batch", "inner")
+    late = (
+        per_time.filter(F.col("time_s").isNotNull())
+        .join(windows.select("batch", "watermark"), "batch", "inner")
         .groupBy("batch")
         .agg(
-            F.count(F.lit(1)).alias("accepted"),
-            _count(is_late).alias("late"),
+            F.sum(F.when(is_late, F.col("_n"))).alias("late"),
             F.max(F.when(is_late, F.col("watermark") + 1 - F.col("time_s"))).alias("max_behind_s"),
         )
     )
-    out = join_on_keys(windows, per_batch, ["batch"], "left")
+    out = join_on_keys(windows, late, ["batch"], "left")
     return out.select(
         "batch",
         "files",
-        F.coalesce(F.col("accepted"), F.lit(0)).cast("bigint").alias("accepted"),
+        F.col("accepted").cast("bigint").alias("accepted"),
         F.coalesce(F.col("late"), F.lit(0)).cast("bigint").alias("late"),
         F.col("watermark").cast("bigint").alias("watermark"),
         F.col("max_behind_s").cast("bigint").alias("max_behind_s"),
