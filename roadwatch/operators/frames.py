@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.expand import repeat_rows
 from roadwatch.operators.keys import join_on_keys
+from roadwatch.session import reliable_copy
 
 DEFAULT_BUCKET_S = 3600
 # A fixed bucket of one key holding more distinct rows than this is cut into seconds.
@@ -52,13 +53,6 @@ class Ordered:
     ghosts: DataFrame
 
 
-def _reliable(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read back."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return df.checkpoint(eager=True)
-
-
 def _buckets(distinct: DataFrame, keys: list[str], bucket_s: int, hot_rows: int) -> DataFrame:
     """Add ``_b``, the bucket of each distinct row: the start second of its
     fixed bucket, or, inside a hot bucket (more than ``hot_rows`` distinct rows
@@ -100,7 +94,7 @@ def order_rows(
     # Several branches read the distinct rows (hot buckets, ordering, ghosts).
     # They are written once to the checkpoint folder, so the reports are
     # scanned and shuffled once and lineage stays short.
-    distinct = _reliable(distinct)
+    distinct = reliable_copy(distinct)
     distinct = _buckets(distinct, keys, bucket_s, hot_rows)
 
     w = Window.partitionBy(*kb).orderBy("time_s", "pos", "seg")

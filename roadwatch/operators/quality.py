@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.ingest import _CLASSIFY_CTE, classify_lines, feed_window, ingest_reports
 from roadwatch.operators.keys import join_on_keys
+from roadwatch.session import reliable_copy
 from roadwatch.schema import TRAJECTORY
 
 # Rows per arrival block in arrival_order: bounds any window partition.
@@ -78,6 +79,8 @@ def arrival_order(lines: DataFrame, block_lines: int = ARRIVAL_BLOCK_LINES) -> D
         feed_window(F.col("feed_file")).alias("_k"),
         F.floor(F.col("line_no") / F.lit(block_lines)).alias("_blk"),
     )
+    # Three branches read the parsed reports; parse them once.
+    reports = reliable_copy(reports)
     block = list(TRAJECTORY) + ["_k", "feed_file", "_blk"]
     w = Window.partitionBy(*block).orderBy("line_no")
     reports = reports.withColumn(

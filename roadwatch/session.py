@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.sources.feed_files import hadoop_path
 
@@ -27,3 +27,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     p, fs = hadoop_path(spark, path)
     fs.mkdirs(p)
     return path
+
+
+def reliable_copy(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to the session's checkpoint folder and
+    read back: later branches of a plan read the copy instead of recomputing
+    it, and its lineage is cut, so a lost executor costs a re-read."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return df.checkpoint(eager=True)
