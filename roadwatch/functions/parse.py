@@ -56,7 +56,7 @@ def reason_column(fields: Column, cast: dict[str, Column]) -> Column:
     range_ok = F.lit(True)
     for name, _, _ in _NUMERIC_FIELDS:
         range_ok = range_ok & cast[name].isNotNull()
-    range_ok = range_ok & (F.abs(cast["time_s"]) <= F.lit(MAX_ABS_TIME_S))
+    range_ok = range_ok & cast["time_s"].between(-MAX_ABS_TIME_S, MAX_ABS_TIME_S)
     return (
         F.when(~n_ok, F.lit(REASON_FIELDS))
         .when(~numbers_ok, F.lit(REASON_NUMBER))

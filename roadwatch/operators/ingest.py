@@ -85,8 +85,8 @@ def ingest_file_accounting(lines: DataFrame) -> DataFrame:
 
 
 def feed_window(feed_file) -> "F.Column":
-    """Arrival window of a feed file: the number after ``pos-`` in its name."""
-    return F.regexp_extract(feed_file, r"pos-([0-9]+)", 1).cast("bigint")
+    """Arrival window of a feed file: the number after ``pos-`` in its name, null without one."""
+    return F.regexp_extract(feed_file, r"pos-([0-9]+)", 1).try_cast("bigint")
 
 
 # Oracle texts for DuckDB over a view named report_lines. The checks are

@@ -36,6 +36,10 @@ HEARTBEAT_VID = "end,of,input"
 HEARTBEAT_TIME_S = MAX_ABS_TIME_S + 3_600
 
 
+# Feed files may arrive long after they were written; the default of a week would skip them.
+MAX_FILE_AGE = "36500d"
+
+
 def event_time(time_s: Column) -> Column:
     return F.timestamp_millis(time_s + F.lit(ORIGIN_S))
 
@@ -57,6 +61,7 @@ def feed_line_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     prefix = qualified_path(spark, feed_dir).rstrip("/") + "/"
     files = (
         spark.readStream.format("text")
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .load(feed_dir)
@@ -82,6 +87,7 @@ def heartbeat_stream(spark: SparkSession, control_dir: str) -> DataFrame:
     """Heartbeat reports written by :func:`write_heartbeat`, typed like reports."""
     return (
         spark.readStream.format("text")
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("recursiveFileLookup", "true")
         .load(control_dir)
         .select(
