@@ -43,6 +43,13 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 250) -> Iterator[pd.DataFrame]:
+    """The same rows, few at a time: ids take many times the memory of their text."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch[k : k + rows].reset_index(drop=True)
+
+
 def _role_line(role: str) -> str:
     """The role with its own line breaks written out, so that the first one ends it."""
     return escape(role.encode("unicode_escape").decode()) + "\n"
@@ -57,7 +64,7 @@ def format_turns(turns: DataFrame, tokenizer_path: str | None = None) -> DataFra
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(_path(tokenizer_path))
-        for rows in batches:
+        for rows in _slices(batches):
             ids, loss = [], []
             heads = tokenizer.encode_batch([_role_line(r or "") for r in rows["role"]], add_special_tokens=False)
             texts = tokenizer.encode_batch([escape(t or "") for t in rows["text"]], add_special_tokens=False)
@@ -80,7 +87,7 @@ def read_turns(formatted: DataFrame, tokenizer_path: str | None = None) -> DataF
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(_path(tokenizer_path))
-        for rows in batches:
+        for rows in _slices(batches):
             inner = tokenizer.decode_batch([list(x[1:-1]) for x in rows["ids"]], skip_special_tokens=False)
             under = tokenizer.decode_batch(
                 [np.asarray(x)[np.asarray(m) == 1].tolist() for x, m in zip(rows["ids"], rows["loss"])],
