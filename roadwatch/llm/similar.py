@@ -2,25 +2,34 @@
 
 Sets of three-word shingles stand in one global order, rare ones first. Two sets
 with a Jaccard similarity of 0.9 share a shingle among the first tenth of each,
-so sets are grouped by those. In each group the sets form a tree, common
-shingles first: alike sets share a path, whose overlap with a set is worked out
-once, and a branch is left when what remains in it can't reach the bound.
+so sets of about equal size are grouped by those. In each group the sets form a
+tree, common shingles first: alike sets share a path, whose overlap with a set is
+worked out once, and a branch is left when what remains in it can't reach the bound.
+
+Most links lie within crowds of near copies. A first join over groups with the same
+least hash, cut into parts of GROUP sets, connects those; the second join then
+needs only groups that hold sets not yet connected.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadwatch.llm.tables import written_copy
 from roadwatch.session import reliable_copy
 
 SHINGLE = 3
 PERCENT = 90
 COUNTERS = 1 << 18
+GROUP = 500
+PASSES = 4
 
 
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
@@ -75,9 +84,10 @@ class SetTree:
             waiting += [(b, m, end) for b, m in zip(below, children.values())]
         return root
 
-    def components(self, percent: int) -> list[int]:
-        """The component of each set; pairs already connected aren't compared again."""
-        parent = list(range(len(self.sets)))
+    def components(self, percent: int, known: list[int]) -> list[int]:
+        """The component of each set, given labels of known ones; connected pairs aren't compared again."""
+        first: dict[int, int] = {}
+        parent = [first.setdefault(label, i) for i, label in enumerate(known)]
 
         def find(i: int) -> int:
             while parent[i] != i:
@@ -89,12 +99,15 @@ class SetTree:
             own, n = set(path), len(path)
             waiting = [(self.root, 0)]
             while waiting:
-                (run, end, ends, longest, members, below), shared = waiting.pop()
+                node, shared = waiting.pop()
+                run, end, ends, longest, members, below = node
+                mine = find(i)
+                if all(find(j) == mine for j in members):
+                    node[4] = members[:1]  # they stay connected, so one speaks for all
+                    continue
                 shared += len(run & own)
                 if not _enough(min(n, shared + longest - end), n, longest, percent):
                     continue
-                if len(members) < 50 and all(find(j) == find(i) for j in members):
-                    continue
                 for j in ends:
                     if _enough(shared, n, len(self.sets[j]), percent):
                         parent[find(j)] = find(i)
@@ -123,16 +136,36 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = after
 
 
+def _meetings(heads: DataFrame) -> DataFrame:
+    """(doc_id, known, gram, i, j): sets that must be compared, in groups of about two GROUPs at most.
+
+    Sets outside a shingle's largest component meet all others, block by block;
+    those inside it need not meet each other.
+    """
+    crowds = heads.groupBy("gram", "known").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+    groups = crowds.groupBy("gram").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "known")).alias("top"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
+    # Many shingles are shared by just the same documents; one of them is enough.
+    groups = groups.filter("n > top.n").groupBy("n", "x", "y").agg(F.min(F.struct("gram", "top")).alias("one")).select(
+        "one.gram", F.col("one.top.known").alias("top"),
+        F.ceil(F.col("n") / GROUP).alias("blocks"), F.ceil((F.col("n") - F.col("one.top.n")) / GROUP).alias("others"))
+    places = F.expr("""array_distinct(concat(
+        transform(sequence(0L, others - 1), i -> struct(i as i, pmod(xxhash64(doc_id), blocks) as j)),
+        if(known = top, array(), transform(sequence(0L, blocks - 1), j -> struct(pmod(xxhash64(doc_id, 1), others) as i, j as j)))))""")
+    return heads.join(groups, "gram").select("doc_id", "known", "gram", F.inline(places))
+
+
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row.
 
     Texts without words have no shingles and stand alone. Equal sets are one
-    member of the join, so exact copies cost nothing there.
+    member of the join, so exact copies cost nothing there. Rows that share a
+    doc_id share a component.
     """
-    sets = document_sets(docs, size)
-    members = reliable_copy(sets.select("doc_id", "mark", F.size("grams").alias("n_shingles")))
+    members = written_copy(document_sets(docs, size).select("doc_id", "mark", F.size("grams").alias("n_shingles")))
     classes = members.filter("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"))
-    unique = reliable_copy(sets.join(classes, ["mark", "doc_id"], "left_semi").dropDuplicates(["mark"]).select("doc_id", "grams"))
+    unique = written_copy(document_sets(docs.join(classes, "doc_id", "left_semi"), size).select("doc_id", "grams"))
     counted = unique.select(F.explode("grams").alias("g")).groupBy(F.pmod("g", F.lit(COUNTERS)).alias("slot")).count()
     counts = np.zeros(COUNTERS, np.int64)
     for r in counted.toLocalIterator():
@@ -141,26 +174,34 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = []
             for doc_id, g in zip(rows["doc_id"], rows["grams"]):
-                first = len(g) - -(-percent * len(g) // 100) + 1
-                order = np.lexsort((g, held.value[g % COUNTERS]))[:first]
-                out.append(pd.DataFrame({"gram": g[order], "doc_id": doc_id}))
-            yield pd.concat(out)
-
-    heads = unique.mapInPandas(rarest, "gram long, doc_id long")
-    # Many shingles are shared by just the same documents; one of them is enough.
-    groups = heads.groupBy("gram").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
-    groups = groups.filter("n > 1").groupBy("n", "x", "y").agg(F.min("gram").alias("gram")).select("gram")
+                if len(g):
+                    first = len(g) - -(-percent * len(g) // 100) + 1
+                    head = g[np.lexsort((g, held.value[g % COUNTERS]))[:first]]
+                    # Linked sets differ by one step of size at most, so they meet in one of two.
+                    step = int(math.log(len(g)) / math.log(100.1 / percent))
+                    yield pd.DataFrame({"gram": np.concatenate([head ^ step, head ^ (step + 1)]), "doc_id": doc_id})
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("doc_id")
         sets = [tuple(g[np.lexsort((g, -held.value[g % COUNTERS]))].tolist()) for g in rows["grams"]]
         ids = rows["doc_id"].tolist()
-        return pd.DataFrame({"a": ids, "b": [ids[r] for r in SetTree(sets).components(percent)]})
-
-    links = heads.join(groups, "gram").join(unique, "doc_id").groupBy("gram").applyInPandas(join, "a long, b long")
-    found = connected_components(links)
+        return pd.DataFrame({"a": ids, "b": [ids[r] for r in SetTree(sets).components(percent, rows["known"].tolist())]})
+
+    least = unique.filter(F.size("grams") > 0).select("doc_id", F.explode(F.array(
+        F.array_min("grams"), F.array_min(F.transform("grams", lambda g: g.bitwiseXOR(F.lit(0x5DEECE66D1234567)))))).alias("gram"))
+    crowds = least.groupBy("gram").count().filter("count > 1")
+    parts = least.join(crowds, "gram").select("doc_id", F.col("doc_id").alias("known"), "gram", F.pmod(
+        F.xxhash64("doc_id", "gram"), F.ceil(F.col("count") / GROUP)).alias("part"))
+    near = written_copy(parts.join(unique, "doc_id").groupBy("gram", "part").applyInPandas(join, "a long, b long"))
+    known = connected_components(near)
+
+    heads = written_copy(unique.mapInPandas(rarest, "gram long, doc_id long").join(
+        known.select(F.col("id").alias("doc_id"), F.col("component").alias("known")), "doc_id", "left").select(
+        "gram", "doc_id", F.coalesce("known", "doc_id").alias("known")))
+    links = [written_copy(_meetings(heads.filter(F.pmod(F.xxhash64("gram"), F.lit(PASSES)) == k)).join(unique, "doc_id")
+                          .groupBy("gram", "i", "j").applyInPandas(join, "a long, b long")) for k in range(PASSES)]
+    found = connected_components(reduce(DataFrame.union, links, known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     named = classes.join(found, F.col("doc_id") == F.col("id"), "left").select(
         "mark", F.coalesce("component", "doc_id").alias("component_id"))
     return members.join(named, "mark", "left").select(
