@@ -4,22 +4,28 @@ Every 50-byte window is filed under the least hash of the 19-grams in it. Window
 next to each other mostly share that hash and travel as one piece of text; equal
 windows have the same hash, so they meet in one bucket. There the windows are
 put in order by deep-shallow sorting: by their first bytes all at once, then
-each group with a long common prefix by a blind trie.
+each group with a long common prefix by a blind trie. Pieces are several times
+the size of the text, so the hashes are worked through in PASSES parts, and disks
+hold the pieces of one part at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadwatch.llm.tables import written_copy
+
 WINDOW = 50
 GRAM = 19
 SHALLOW = 16
 BUCKET_BYTES = 16 << 20
+PASSES = 4
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -31,8 +37,8 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def pieces(data: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """(key, start, text): runs of windows that share their least hash."""
+def pieces(data: bytes, part: int = 0, parts: int = 1) -> Iterator[tuple[int, int, bytes]]:
+    """(key, start, text): runs of windows that share their least hash, for one part of the hashes."""
     if len(data) < WINDOW:
         return
     least = _gram_hashes(np.frombuffer(data, np.uint8))
@@ -40,6 +46,8 @@ def pieces(data: bytes) -> Iterator[tuple[int, int, bytes]]:
         least = np.minimum(least[:-step], least[step:])
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     ends = np.r_[starts[1:], len(least)]
+    own = least[starts] % np.uint64(parts) == part
+    starts, ends = starts[own], ends[own]
     for key, a, b in zip(least[starts].view(np.int64).tolist(), starts.tolist(), ends.tolist()):
         yield key, a, data[a : b - 1 + WINDOW]
 
@@ -103,13 +111,13 @@ def equal_windows(texts: list[bytes]) -> Iterator[list[tuple[int, int]]]:
                 yield [own[i] for i in equal]
 
 
-def _cut(with_text: bool):
+def _cut(with_text: bool, part: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for k in range(0, len(rows), 100):
                 out = []
                 for doc_id, text in zip(rows["doc_id"][k : k + 100], rows["text"][k : k + 100]):
-                    for key, start, piece in pieces((text or "").encode()):
+                    for key, start, piece in pieces((text or "").encode(), part, PASSES):
                         mark = int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "big", signed=True)
                         out.append((mark, doc_id, key, piece) if with_text else (mark, doc_id, start))
                 yield pd.DataFrame(out, columns=["mark", "doc_id", *(("key", "piece") if with_text else ("start",))])
@@ -149,6 +157,18 @@ def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": rows["doc_id"], "kept": kept, "n_removed": removed, "n_spans": spans})
 
 
+def _repeats(texts: DataFrame, part: int, buckets: int) -> DataFrame:
+    """(doc_id, low, high): bytes that earlier documents hold, for one part of the hashes."""
+    cut = texts.mapInPandas(_cut(True, part), "mark long, doc_id long, key long, piece binary")
+    # Copies of a piece are counted before they travel, however many documents share it.
+    unique = cut.groupBy("key", "mark", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    owners = unique.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInPandas(
+        _owners, "mark long, low int, high int, owner long")
+    places = texts.mapInPandas(_cut(False, part), "mark long, doc_id long, start int")
+    return places.join(owners, "mark").filter("owner < doc_id").select(
+        "doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+
+
 def strip_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, kept, n_removed, n_spans) for every row; kept holds the bytes that stay.
 
@@ -157,15 +177,9 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cut = texts.mapInPandas(_cut(True), "mark long, doc_id long, key long, piece binary")
-    # Copies of a piece are counted before they travel, however many documents share it.
-    unique = cut.groupBy("key", "mark", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    buckets = 4 * size // BUCKET_BYTES + 1
-    owners = unique.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInPandas(
-        _owners, "mark long, low int, high int, owner long")
-    places = texts.mapInPandas(_cut(False), "mark long, doc_id long, start int")
-    cuts = places.join(owners, "mark").filter("owner < doc_id").groupBy("doc_id").agg(F.collect_set(F.struct(
-        (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("cuts"))
+    buckets = 4 * size // PASSES // BUCKET_BYTES + 1
+    cuts = reduce(DataFrame.union, [written_copy(_repeats(texts, part, buckets)) for part in range(PASSES)])
+    cuts = cuts.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("cuts"))
     return texts.join(cuts, "doc_id", "left").mapInPandas(
         _strip, "doc_id long, kept binary, n_removed long, n_spans long")
 
