@@ -7,7 +7,7 @@ tree, common shingles first: alike sets share a path, whose overlap with a set i
 worked out once, and a branch is left when what remains in it can't reach the bound.
 
 Most links lie within crowds of near copies. A first join over groups with the same
-least hash, cut into parts of GROUP sets, connects those; the second join then
+least hash, cut into parts of CROWD_PART sets, connects those; the second join then
 needs only groups that hold sets not yet connected.
 """
 
@@ -28,30 +28,46 @@ from roadwatch.session import reliable_copy
 SHINGLE = 3
 PERCENT = 90
 COUNTERS = 1 << 18
+OTHER_ORDER = 0x5DEECE66D1234567
+CROWD_PART = 64
 GROUP = 500
+RUN = 32
 PASSES = 4
 
 
-def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
-    """Distinct 64-bit hashes of a text's word shingles; fewer words than `size` make one."""
+def shingles(text: str | None, size: int, known: dict[bytes, int]) -> np.ndarray:
+    """Distinct 64-bit hashes of a text's word shingles; fewer words than `size` make one.
+
+    `known` keeps the hashes of words already met.
+    """
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, np.int64)
-    runs = [b" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))]
-    return np.unique(np.frombuffer(b"".join(hashlib.blake2b(r, digest_size=8).digest() for r in runs), np.int64))
+    for w in set(words):
+        if w not in known:
+            known[w] = int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little")
+    own = np.array([known[w] for w in words], np.uint64)
+    count = max(1, len(own) - size + 1)
+    out = np.full(count, min(size, len(own)), np.uint64)
+    for k in range(min(size, len(own))):
+        out = (out ^ own[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return np.unique(out.view(np.int64))
 
 
 def document_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """(doc_id, mark, grams); equal sets have the same mark."""
+    """(doc_id, mark, least, grams); equal sets have the same mark, near copies mostly one of two least hashes."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for k in range(0, len(rows), 500):
-                grams = [shingles(t, size) for t in rows["text"][k : k + 500]]
+                known: dict[bytes, int] = {}
+                grams = [shingles(t, size, known) for t in rows["text"][k : k + 500]]
                 marks = [hashlib.blake2b(g.tobytes(), digest_size=16).digest() for g in grams]
-                yield pd.DataFrame({"doc_id": rows["doc_id"][k : k + 500].array, "mark": marks, "grams": grams})
+                least = [[g.min(), (g ^ OTHER_ORDER).min()] if len(g) else [] for g in grams]
+                yield pd.DataFrame({"doc_id": rows["doc_id"][k : k + 500].array, "mark": marks, "least": least, "grams": grams})
 
-    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, mark binary, grams array<long>")
+    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, mark binary, least array<long>, grams array<long>")
 
 
 def _enough(shared: int, a: int, b: int, percent: int) -> bool:
@@ -59,7 +75,7 @@ def _enough(shared: int, a: int, b: int, percent: int) -> bool:
 
 
 class SetTree:
-    """Sets as paths; a node holds the run of shingles that all sets below it share."""
+    """Sets as paths; a node holds a run of up to RUN shingles that all sets below it share."""
 
     def __init__(self, sets: list[tuple[int, ...]]):
         self.sets = sets
@@ -72,7 +88,7 @@ class SetTree:
             node, own, start = waiting.pop()
             first, last = self.sets[own[0]], self.sets[own[-1]]
             end = start
-            while end < min(len(first), len(last)) and first[end] == last[end]:
+            while end < min(len(first), len(last), start + RUN) and first[end] == last[end]:
                 end += 1
             children: dict[int, list[int]] = {}
             for i in own:
@@ -106,7 +122,8 @@ class SetTree:
                     node[4] = members[:1]  # they stay connected, so one speaks for all
                     continue
                 shared += len(run & own)
-                if not _enough(min(n, shared + longest - end), n, longest, percent):
+                best = min(longest, n - shared + end)  # the length that could overlap most, for its size
+                if not _enough(shared + best - end, n, best, percent):
                     continue
                 for j in ends:
                     if _enough(shared, n, len(self.sets[j]), percent):
@@ -165,7 +182,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     """
     members = written_copy(document_sets(docs, size).select("doc_id", "mark", F.size("grams").alias("n_shingles")))
     classes = members.filter("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"))
-    unique = written_copy(document_sets(docs.join(classes, "doc_id", "left_semi"), size).select("doc_id", "grams"))
+    unique = written_copy(document_sets(docs.join(classes, "doc_id", "left_semi"), size).select("doc_id", "least", "grams"))
     counted = unique.select(F.explode("grams").alias("g")).groupBy(F.pmod("g", F.lit(COUNTERS)).alias("slot")).count()
     counts = np.zeros(COUNTERS, np.int64)
     for r in counted.toLocalIterator():
@@ -188,11 +205,10 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
         ids = rows["doc_id"].tolist()
         return pd.DataFrame({"a": ids, "b": [ids[r] for r in SetTree(sets).components(percent, rows["known"].tolist())]})
 
-    least = unique.filter(F.size("grams") > 0).select("doc_id", F.explode(F.array(
-        F.array_min("grams"), F.array_min(F.transform("grams", lambda g: g.bitwiseXOR(F.lit(0x5DEECE66D1234567)))))).alias("gram"))
+    least = unique.select("doc_id", F.explode("least").alias("gram"))
     crowds = least.groupBy("gram").count().filter("count > 1")
     parts = least.join(crowds, "gram").select("doc_id", F.col("doc_id").alias("known"), "gram", F.pmod(
-        F.xxhash64("doc_id", "gram"), F.ceil(F.col("count") / GROUP)).alias("part"))
+        F.xxhash64("doc_id", "gram"), F.ceil(F.col("count") / CROWD_PART)).alias("part"))
     near = written_copy(parts.join(unique, "doc_id").groupBy("gram", "part").applyInPandas(join, "a long, b long"))
     known = connected_components(near)
 
