@@ -24,7 +24,7 @@ from roadwatch.llm.tables import written_copy
 WINDOW = 50
 GRAM = 19
 SHALLOW = 16
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 PASSES = 4
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
