@@ -1,22 +1,19 @@
 """Remove passages of 50 bytes or more that an earlier document already holds.
 
-Every 50-byte window is filed under the least hash of the 19-grams in it. Windows
-next to each other mostly share that hash and travel as one piece of text; equal
-windows have the same hash, so they meet in one bucket. There the windows are
-put in order by deep-shallow sorting: by their first bytes all at once, then
-each group with a long common prefix by a blind trie. Pieces are several times
-the size of the text, so the hashes are worked through in PASSES parts, and disks
-hold the pieces of one part at a time.
+Every 50-byte window is filed under the least hash of the 19-grams in it, its key.
+Windows next to each other mostly share their key and travel as one piece of text;
+equal windows have the same key. Keys that only one document holds are left out
+first, so text that is found nowhere else does not travel. The windows of all other
+pieces meet in buckets by key and are put in order by deep-shallow sorting: by
+their first bytes all at once, then each group with a long common prefix by a
+blind trie.
 """
 
-from __future__ import annotations
-
-import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadwatch.llm.tables import written_copy
@@ -25,7 +22,6 @@ WINDOW = 50
 GRAM = 19
 SHALLOW = 16
 BUCKET_BYTES = 4 << 20
-PASSES = 4
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -37,19 +33,15 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def pieces(data: bytes, part: int = 0, parts: int = 1) -> Iterator[tuple[int, int, bytes]]:
-    """(key, start, text): runs of windows that share their least hash, for one part of the hashes."""
+def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, first, last) of each run of windows that share their key; last is excluded."""
     if len(data) < WINDOW:
-        return
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     least = _gram_hashes(np.frombuffer(data, np.uint8))
     for step in (1, 2, 4, 8, 16):
         least = np.minimum(least[:-step], least[step:])
-    starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    ends = np.r_[starts[1:], len(least)]
-    own = least[starts] % np.uint64(parts) == part
-    starts, ends = starts[own], ends[own]
-    for key, a, b in zip(least[starts].view(np.int64).tolist(), starts.tolist(), ends.tolist()):
-        yield key, a, data[a : b - 1 + WINDOW]
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    return least[first].view(np.int64), first, np.r_[first[1:], len(least)]
 
 
 def blind_trie_groups(strings: list[bytes]) -> list[list[int]]:
@@ -82,105 +74,144 @@ def blind_trie_groups(strings: list[bytes]) -> list[list[int]]:
     return out
 
 
-def equal_windows(texts: list[bytes]) -> Iterator[list[tuple[int, int]]]:
-    """Groups of two or more equal windows as (text, start), by deep-shallow sorting."""
+def equal_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(window, group) of all windows that equal another one, by deep-shallow sorting.
+
+    Windows are numbered through all texts; a group's windows follow each other.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts])
-    base = np.cumsum(lengths) - lengths
     counts = lengths - WINDOW + 1
-    text = np.repeat(np.arange(len(texts)), counts)
-    start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = base[text] + start
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    at = np.arange(counts.sum()) + np.repeat((WINDOW - 1) * np.arange(len(texts)), counts)
+    eights = np.lib.stride_tricks.sliding_window_view(data, 8)
+
+    def word(windows: np.ndarray, depth: int) -> np.ndarray:
+        return eights[at[windows] + depth].view(">u8").ravel().astype(np.uint64)
+
     order, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for depth in range(0, SHALLOW, 8):  # a multikey sort, eight bytes at a time, of groups still tied
-        word = words[at[order] + depth].copy().view(">u8").ravel().astype(np.uint64)
-        by = np.lexsort((word, group))
-        order, group, word = order[by], group[by], word[by]
-        new = np.r_[True, (group[1:] != group[:-1]) | (word[1:] != word[:-1])]
-        group = np.cumsum(new) - 1
+        own = word(order, depth)
+        by = np.lexsort((own, group))
+        order, group, own = order[by], group[by], own[by]
+        group = np.cumsum(np.r_[True, (group[1:] != group[:-1]) | (own[1:] != own[:-1])]) - 1
         tied = np.bincount(group)[group] > 1
         order, group = order[tied], group[tied]
         if not len(order):
-            return
-    edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
+            return order, group
+    differs = np.zeros(len(order), bool)
+    for depth in (*range(SHALLOW, WINDOW - 8, 8), WINDOW - 8):
+        own = word(order, depth)
+        differs[1:] |= (own[1:] != own[:-1]) & (group[1:] == group[:-1])
+    mixed = np.bincount(group, differs)[group] > 0
+    windows, groups, n = [order[~mixed]], [group[~mixed]], len(at)
+    order, group = order[mixed], group[mixed]
+    edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True]) if len(order) else []
+    raw = data.tobytes()
     for a, b in zip(edges[:-1], edges[1:]):
-        own = [(int(text[i]), int(start[i])) for i in order[a:b]]
-        for equal in blind_trie_groups([texts[t][s : s + WINDOW] for t, s in own]):
+        for equal in blind_trie_groups([raw[k : k + WINDOW] for k in at[order[a:b]].tolist()]):
             if len(equal) > 1:
-                yield [own[i] for i in equal]
+                windows.append(order[a:b][equal])
+                groups.append(np.full(len(equal), n))
+                n += 1
+    return np.concatenate(windows), np.concatenate(groups)
+
 
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, key): each key of a document once."""
+    for rows in batches:
+        for k in range(0, len(rows), 200):
+            part = rows.slice(k, 200)
+            own = [np.unique(runs((t or "").encode())[0]) for t in part["text"].to_pylist()]
+            ids = np.repeat(np.asarray(part["doc_id"], np.int64), [len(x) for x in own])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(own))], ["doc_id", "key"])
 
-def _cut(with_text: bool, part: int):
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for k in range(0, len(rows), 100):
-                out = []
-                for doc_id, text in zip(rows["doc_id"][k : k + 100], rows["text"][k : k + 100]):
-                    for key, start, piece in pieces((text or "").encode(), part, PASSES):
-                        mark = int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "big", signed=True)
-                        out.append((mark, doc_id, key, piece) if with_text else (mark, doc_id, start))
-                yield pd.DataFrame(out, columns=["mark", "doc_id", *(("key", "piece") if with_text else ("start",))])
 
-    return cut
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, key, start, piece) for the keys that come with each text."""
+    for rows in batches:
+        for k in range(0, len(rows), 200):
+            part = rows.slice(k, 200)
+            ids, found, starts, texts = [], [], [], []
+            for doc_id, text, wanted in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), part["keys"]):
+                data = (text or "").encode()
+                key, first, last = runs(data)
+                own = np.isin(key, wanted.values.to_numpy())
+                first, last = first[own], last[own]
+                ids.append(np.full(len(first), doc_id))
+                found.append(key[own])
+                starts.append(first)
+                texts += [data[a : b - 1 + WINDOW] for a, b in zip(first.tolist(), last.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x)) for x in (ids, found, starts)] + [pa.array(texts, pa.binary())],
+                ["doc_id", "key", "start", "piece"])
 
 
 def _owners(rows: pd.DataFrame) -> pd.DataFrame:
     """For each piece, runs of windows with the smallest doc_id that holds them."""
-    texts, first = rows["piece"].tolist(), rows["first"].to_numpy()
-    least = [np.full(len(t) - WINDOW + 1, d) for t, d in zip(texts, first)]
-    for equal in equal_windows(texts):
-        owner = min(first[t] for t, _ in equal)
-        for t, s in equal:
-            least[t][s] = owner
-    out = []
-    for mark, own, d, last in zip(rows["mark"], least, first, rows["last"]):
-        if last > d or (own < d).any():
-            edges = np.flatnonzero(np.r_[True, own[1:] != own[:-1], True])
-            out += [(mark, int(a), int(b) - 1 + WINDOW, int(own[a])) for a, b in zip(edges[:-1], edges[1:])]
-    return pd.DataFrame(out, columns=["mark", "low", "high", "owner"])
-
-
-def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts, first, last = rows["piece"].tolist(), rows["first"].to_numpy(), rows["last"].to_numpy()
+    counts = np.array([len(t) for t in texts]) - WINDOW + 1
+    text = np.repeat(np.arange(len(texts)), counts)
+    owner = first[text]
+    window, group = equal_windows(texts)
+    if len(window):
+        edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        least = np.minimum.reduceat(owner[window], edges)
+        owner[window] = np.repeat(least, np.diff(np.r_[edges, len(window)]))
+    low = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (owner[1:] != owner[:-1])])
+    high = np.r_[low[1:], len(text)]
+    used = owner[low] < last[text[low]]
+    low, high = low[used], high[used]
+    own, before = text[low], np.cumsum(counts) - counts
+    return pd.DataFrame({"key": rows["key"].to_numpy()[own], "mark": rows["mark"].to_numpy()[own], "low": low - before[own],
+                         "high": high - before[own] - 1 + WINDOW, "owner": owner[low]})
+
+
+def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         kept, removed, spans = [], [], []
-        for text, cuts in zip(rows["text"], rows["cuts"]):
+        for text, lows, highs in zip(rows["text"].to_pylist(), rows["lows"], rows["highs"]):
             data = (text or "").encode()
+            if not lows.is_valid:
+                kept.append(data)
+                removed.append(0)
+                spans.append(0)
+                continue
             change = np.zeros(len(data) + 1, np.int64)
-            for c in cuts if cuts is not None else ():
-                change[c["low"]] += 1
-                change[c["high"]] -= 1
+            np.add.at(change, lows.values.to_numpy(), 1)
+            np.add.at(change, highs.values.to_numpy(), -1)
             gone = np.cumsum(change)[:-1] > 0
             kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             removed.append(int(gone.sum()))
-            spans.append(int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(gone) else 0)
-        yield pd.DataFrame({"doc_id": rows["doc_id"], "kept": kept, "n_removed": removed, "n_spans": spans})
-
-
-def _repeats(texts: DataFrame, part: int, buckets: int) -> DataFrame:
-    """(doc_id, low, high): bytes that earlier documents hold, for one part of the hashes."""
-    cut = texts.mapInPandas(_cut(True, part), "mark long, doc_id long, key long, piece binary")
-    # Copies of a piece are counted before they travel, however many documents share it.
-    unique = cut.groupBy("key", "mark", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    owners = unique.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInPandas(
-        _owners, "mark long, low int, high int, owner long")
-    places = texts.mapInPandas(_cut(False, part), "mark long, doc_id long, start int")
-    return places.join(owners, "mark").filter("owner < doc_id").select(
-        "doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+            spans.append(int((gone & ~np.r_[False, gone[:-1]]).sum()))
+        yield pa.RecordBatch.from_arrays(
+            [rows["doc_id"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+            ["doc_id", "kept", "n_removed", "n_spans"])
 
 
 def strip_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, kept, n_removed, n_spans) for every row; kept holds the bytes that stay.
 
     A null text counts as empty. Rows that share a doc_id don't remove each
-    other's text. A cut may leave part of a character, so kept is binary.
+    other's text, and rows without one keep theirs. A cut may leave part of a
+    character, so kept is binary.
     """
-    texts = docs.select("doc_id", "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 4 * size // PASSES // BUCKET_BYTES + 1
-    cuts = reduce(DataFrame.union, [written_copy(_repeats(texts, part, buckets)) for part in range(PASSES)])
-    cuts = cuts.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("cuts"))
-    return texts.join(cuts, "doc_id", "left").mapInPandas(
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    named = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
+    keys = named.mapInArrow(_keys, "doc_id long, key long")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("key")
+    wanted = keys.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    found = written_copy(named.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
+        _pieces, "doc_id long, key long, start long, piece binary").withColumn("mark", F.xxhash64("piece")))
+    # Copies of a piece are counted before they travel, however many documents share it.
+    unique = found.groupBy("key", "mark", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    size = found.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    owners = unique.groupBy(F.pmod(F.xxhash64("key"), F.lit(size // BUCKET_BYTES + 1))).applyInPandas(
+        _owners, "key long, mark long, low long, high long, owner long")
+    cuts = found.select("doc_id", "key", "mark", "start").join(owners, ["key", "mark"]).filter("owner < doc_id")
+    cuts = cuts.groupBy("doc_id").agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("cuts"))
+    return texts.join(cuts, "doc_id", "left").select(
+        "doc_id", "text", F.col("cuts.low").alias("lows"), F.col("cuts.high").alias("highs")).mapInArrow(
         _strip, "doc_id long, kept binary, n_removed long, n_spans long")
 
 
