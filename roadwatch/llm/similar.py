@@ -16,10 +16,10 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadwatch.llm.tables import written_copy
@@ -30,23 +30,32 @@ PERCENT = 90
 COUNTERS = 1 << 18
 OTHER_ORDER = 0x5DEECE66D1234567
 CROWD_PART = 64
-GROUP = 500
-RUN = 32
-PASSES = 4
-
-
-def shingles(text: str | None, size: int, known: dict[bytes, int]) -> np.ndarray:
-    """Distinct 64-bit hashes of a text's word shingles; fewer words than `size` make one.
-
-    `known` keeps the hashes of words already met.
-    """
-    words = (text or "").encode().lower().split()
-    if not words:
+GROUP_SHINGLES = 300_000
+RUN = 64
+_BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
+_IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word, upper and lower case A-Z alike."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    inside = _IN_WORD[data]
+    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
+    lengths = edges[1::2] - edges[::2]
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    powers = np.cumprod(np.full(lengths.max(), 0x9E3779B97F4A7C13, np.uint64))
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(inside.sum()) - np.repeat(first, lengths)
+    return np.add.reduceat(_BYTE[data[inside]] * powers[place], first)
+
+
+def shingles(text: str | None, size: int) -> np.ndarray:
+    """Distinct 64-bit hashes of a text's word shingles; fewer words than `size` make one."""
+    own = word_hashes(text)
+    if not len(own):
         return np.zeros(0, np.int64)
-    for w in set(words):
-        if w not in known:
-            known[w] = int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little")
-    own = np.array([known[w] for w in words], np.uint64)
     count = max(1, len(own) - size + 1)
     out = np.full(count, min(size, len(own)), np.uint64)
     for k in range(min(size, len(own))):
@@ -55,19 +64,40 @@ def shingles(text: str | None, size: int, known: dict[bytes, int]) -> np.ndarray
     return np.unique(out.view(np.int64))
 
 
-def document_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """(doc_id, mark, least, grams); equal sets have the same mark, near copies mostly one of two least hashes."""
+def document_marks(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """(doc_id, mark, n_shingles, least); equal sets have the same mark, near copies mostly one of two least hashes."""
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for k in range(0, len(rows), 500):
-                known: dict[bytes, int] = {}
-                grams = [shingles(t, size, known) for t in rows["text"][k : k + 500]]
-                marks = [hashlib.blake2b(g.tobytes(), digest_size=16).digest() for g in grams]
-                least = [[g.min(), (g ^ OTHER_ORDER).min()] if len(g) else [] for g in grams]
-                yield pd.DataFrame({"doc_id": rows["doc_id"][k : k + 500].array, "mark": marks, "least": least, "grams": grams})
+            marks, counts, least = [], [], []
+            for text in rows["text"]:
+                g = shingles(text.as_py(), size)
+                marks.append(hashlib.blake2b(g.tobytes(), digest_size=16).digest())
+                counts.append(len(g))
+                least.append([int(g[0]), int((g ^ OTHER_ORDER).min())] if len(g) else [])
+            yield pa.RecordBatch.from_arrays(
+                [rows["doc_id"], pa.array(marks, pa.binary()), pa.array(counts, pa.int64()), pa.array(least, pa.list_(pa.int64()))],
+                ["doc_id", "mark", "n_shingles", "least"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        build, "doc_id long, mark binary, n_shingles long, least array<long>")
 
-    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, mark binary, least array<long>, grams array<long>")
+
+def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How many documents hold the shingles of each of COUNTERS slots; it sets the order of shingles."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for rows in batches:
+            for text in rows["text"]:
+                np.add.at(total, shingles(text.as_py(), size) % COUNTERS, 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    counts = np.zeros(COUNTERS, np.int64)
+    for r in docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[r["slot"]] = r["n"]
+    return counts
 
 
 def _enough(shared: int, a: int, b: int, percent: int) -> bool:
@@ -78,8 +108,9 @@ class SetTree:
     """Sets as paths; a node holds a run of up to RUN shingles that all sets below it share."""
 
     def __init__(self, sets: list[tuple[int, ...]]):
-        self.sets = sets
-        self.root = self._node(sorted(range(len(sets)), key=sets.__getitem__), 0)
+        self.order = sorted(range(len(sets)), key=sets.__getitem__)
+        self.sets = [sets[i] for i in self.order]
+        self.root = self._node(list(range(len(sets))), 0)
 
     def _node(self, members: list[int], depth: int) -> list:
         root: list = []
@@ -103,7 +134,7 @@ class SetTree:
     def components(self, percent: int, known: list[int]) -> list[int]:
         """The component of each set, given labels of known ones; connected pairs aren't compared again."""
         first: dict[int, int] = {}
-        parent = [first.setdefault(label, i) for i, label in enumerate(known)]
+        parent = [first.setdefault(known[k], i) for i, k in enumerate(self.order)]
 
         def find(i: int) -> int:
             while parent[i] != i:
@@ -117,6 +148,8 @@ class SetTree:
             while waiting:
                 node, shared = waiting.pop()
                 run, end, ends, longest, members, below = node
+                if members[0] >= i:
+                    continue  # those sets look back at this one
                 mine = find(i)
                 if all(find(j) == mine for j in members):
                     node[4] = members[:1]  # they stay connected, so one speaks for all
@@ -129,7 +162,10 @@ class SetTree:
                     if _enough(shared, n, len(self.sets[j]), percent):
                         parent[find(j)] = find(i)
                 waiting += [(b, shared) for b in below]
-        return [find(i) for i in range(len(self.sets))]
+        out = [0] * len(self.sets)
+        for i, k in enumerate(self.order):
+            out[k] = self.order[find(i)]
+        return out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -154,19 +190,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _meetings(heads: DataFrame) -> DataFrame:
-    """(doc_id, known, gram, i, j): sets that must be compared, in groups of about two GROUPs at most.
+    """(doc_id, known, gram, i, j): sets that must be compared, about two times GROUP_SHINGLES in a group.
 
     Sets outside a shingle's largest component meet all others, block by block;
     those inside it need not meet each other.
     """
     crowds = heads.groupBy("gram", "known").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+        F.sum("n_shingles").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
     groups = crowds.groupBy("gram").agg(
         F.sum("n").alias("n"), F.max(F.struct("n", "known")).alias("top"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
     # Many shingles are shared by just the same documents; one of them is enough.
     groups = groups.filter("n > top.n").groupBy("n", "x", "y").agg(F.min(F.struct("gram", "top")).alias("one")).select(
-        "one.gram", F.col("one.top.known").alias("top"),
-        F.ceil(F.col("n") / GROUP).alias("blocks"), F.ceil((F.col("n") - F.col("one.top.n")) / GROUP).alias("others"))
+        "one.gram", F.col("one.top.known").alias("top"), F.ceil(F.col("n") / GROUP_SHINGLES).alias("blocks"),
+        F.ceil((F.col("n") - F.col("one.top.n")) / GROUP_SHINGLES).alias("others"))
     places = F.expr("""array_distinct(concat(
         transform(sequence(0L, others - 1), i -> struct(i as i, pmod(xxhash64(doc_id), blocks) as j)),
         if(known = top, array(), transform(sequence(0L, blocks - 1), j -> struct(pmod(xxhash64(doc_id, 1), others) as i, j as j)))))""")
@@ -180,48 +216,64 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     member of the join, so exact copies cost nothing there. Rows that share a
     doc_id share a component.
     """
-    members = written_copy(document_sets(docs, size).select("doc_id", "mark", F.size("grams").alias("n_shingles")))
-    classes = members.filter("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"))
-    unique = written_copy(document_sets(docs.join(classes, "doc_id", "left_semi"), size).select("doc_id", "least", "grams"))
-    counted = unique.select(F.explode("grams").alias("g")).groupBy(F.pmod("g", F.lit(COUNTERS)).alias("slot")).count()
-    counts = np.zeros(COUNTERS, np.int64)
-    for r in counted.toLocalIterator():
-        counts[r["slot"]] = r["count"]
-    held = docs.sparkSession.sparkContext.broadcast(counts)
+    members = written_copy(document_marks(docs, size))
+    classes = members.filter("n_shingles > 0 and doc_id is not null").groupBy("mark").agg(
+        F.min(F.struct("doc_id", "n_shingles", "least")).alias("one")).select("mark", "one.*")
+    held = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
+    texts = docs.select("doc_id", "text")
 
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for doc_id, g in zip(rows["doc_id"], rows["grams"]):
-                if len(g):
-                    first = len(g) - -(-percent * len(g) // 100) + 1
-                    head = g[np.lexsort((g, held.value[g % COUNTERS]))[:first]]
-                    # Linked sets differ by one step of size at most, so they meet in one of two.
-                    step = int(math.log(len(g)) / math.log(100.1 / percent))
-                    yield pd.DataFrame({"gram": np.concatenate([head ^ step, head ^ (step + 1)]), "doc_id": doc_id})
+            for k in range(0, len(rows), 200):
+                part = rows.slice(k, 200)
+                heads, main, steps, need = [np.zeros(0, np.int64)], [np.zeros(0, bool)], [], []
+                for text in part["text"]:
+                    g = shingles(text.as_py(), size)
+                    least = -(-percent * len(g) // 100)
+                    first = len(g) - least + 1
+                    # With m more shingles in both heads, linked sets share m + 1 of them at least.
+                    heads.append(g[np.lexsort((g, held.value[g % COUNTERS]))[: first + len(g) // 10]])
+                    main.append(np.arange(len(heads[-1])) < first)
+                    need.append(least // 10 + 1)
+                    steps.append(int(math.log(max(1, len(g))) / math.log(100.1 / percent)))
+                counts = [len(h) for h in heads[1:]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(heads)), pa.array(np.repeat(np.asarray(part["doc_id"], np.int64), counts)),
+                     pa.array(np.repeat(np.array(steps, np.int64), counts)), pa.array(np.concatenate(main)),
+                     pa.array(np.repeat(np.array(need, np.int64), counts))], ["gram", "doc_id", "step", "main", "need"])
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id")
-        sets = [tuple(g[np.lexsort((g, -held.value[g % COUNTERS]))].tolist()) for g in rows["grams"]]
+        grams = [shingles(t, size) for t in rows["text"]]
+        sets = [tuple(g[np.lexsort((g, -held.value[g % COUNTERS]))].tolist()) for g in grams]
         ids = rows["doc_id"].tolist()
         return pd.DataFrame({"a": ids, "b": [ids[r] for r in SetTree(sets).components(percent, rows["known"].tolist())]})
 
-    least = unique.select("doc_id", F.explode("least").alias("gram"))
-    crowds = least.groupBy("gram").count().filter("count > 1")
-    parts = least.join(crowds, "gram").select("doc_id", F.col("doc_id").alias("known"), "gram", F.pmod(
-        F.xxhash64("doc_id", "gram"), F.ceil(F.col("count") / CROWD_PART)).alias("part"))
-    near = written_copy(parts.join(unique, "doc_id").groupBy("gram", "part").applyInPandas(join, "a long, b long"))
+    least = classes.select("doc_id", "n_shingles", F.explode("least").alias("gram"))
+    crowds = least.groupBy("gram").agg(F.count("*").alias("n"), F.greatest(
+        F.ceil(F.count("*") / CROWD_PART), F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts")).filter("n > 1")
+    parts = least.join(crowds, "gram").select(
+        "doc_id", F.col("doc_id").alias("known"), "gram", F.pmod(F.xxhash64("doc_id", "gram"), "parts").alias("part"))
+    near = written_copy(parts.join(texts, "doc_id").groupBy("gram", "part").applyInPandas(join, "a long, b long"))
     known = connected_components(near)
 
-    heads = written_copy(unique.mapInPandas(rarest, "gram long, doc_id long").join(
+    heads = written_copy(texts.join(classes.select("doc_id"), "doc_id", "left_semi").mapInArrow(
+        rarest, "gram long, doc_id long, step long, main boolean, need long"))
+    shared = heads.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("gram")
+    common = written_copy(heads.join(shared.hint("shuffle_hash"), "gram"))
+    able = common.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("need").alias("need")).filter("n >= need").select("doc_id")
+    # Linked sets differ by one step of size at most, so they meet in one of two.
+    sized = common.filter("main").join(able, "doc_id").select(
+        "doc_id", F.explode(F.array("step", F.col("step") + 1)).alias("step"), "gram").select(
+        "doc_id", F.xxhash64("gram", "step").alias("gram"))
+    sized = written_copy(sized.join(classes.select("doc_id", "n_shingles"), "doc_id").join(
         known.select(F.col("id").alias("doc_id"), F.col("component").alias("known")), "doc_id", "left").select(
-        "gram", "doc_id", F.coalesce("known", "doc_id").alias("known")))
-    links = [written_copy(_meetings(heads.filter(F.pmod(F.xxhash64("gram"), F.lit(PASSES)) == k)).join(unique, "doc_id")
-                          .groupBy("gram", "i", "j").applyInPandas(join, "a long, b long")) for k in range(PASSES)]
-    found = connected_components(reduce(DataFrame.union, links, known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+        "gram", "doc_id", "n_shingles", F.coalesce("known", "doc_id").alias("known")))
+    links = written_copy(_meetings(sized).join(texts, "doc_id").groupBy("gram", "i", "j").applyInPandas(join, "a long, b long"))
+    found = connected_components(links.union(known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     named = classes.join(found, F.col("doc_id") == F.col("id"), "left").select(
         "mark", F.coalesce("component", "doc_id").alias("component_id"))
-    return members.join(named, "mark", "left").select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return members.join(named, "mark", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
