@@ -31,9 +31,6 @@ from roadwatch.schema import (
 )
 from roadwatch.sources.tables import control_sections, position_reports
 
-# Sections listed in a control table are broadcast when there are at most this many.
-MAX_BROADCAST_SECTIONS = 100_000
-
 
 def guard_before(start: Column) -> Column:
     """The guard segment before a corridor: start - 1, or start itself at the lowest segment."""
@@ -144,24 +141,23 @@ def _sections_for_reports(reports: DataFrame, sections: DataFrame) -> DataFrame:
     """Pair each report with every section it belongs to: same highway (a null
     section highway means every highway) and a segment from start - 1 to end + 1.
 
-    A control table of checked, bounded size is broadcast; a larger one is
-    expanded to one row per covered segment and joined on the segment.
+    The sections are listed by highway and segment, those of every highway by
+    segment alone, so both joins are plain equalities at any size.
     """
-    sections = sections.filter(F.col("start_seg") <= F.col("end_seg")).select(
-        "section_id",
+    covered = sections.filter(F.col("start_seg") <= F.col("end_seg")).select(
         F.col("xway").alias("_sxway"),
-        "start_seg",
-        "end_seg",
-        "limit_mph",
+        F.explode(F.sequence(F.col("start_seg") - 1, F.col("end_seg") + 1).cast("array<int>")).alias("seg"),
+        F.struct("section_id", "start_seg", "end_seg", "limit_mph").alias("section"),
+    )
+    own = covered.filter(F.col("_sxway").isNotNull()).groupBy(F.col("_sxway").alias("xway"), "seg").agg(
+        F.collect_list("section").alias("_own")
     )
-    xway_ok = F.col("_sxway").isNull() | (F.col("_sxway") == F.col("xway"))
-    if sections.count() <= MAX_BROADCAST_SECTIONS:
-        cond = xway_ok & F.col("seg").between(F.col("start_seg") - 1, F.col("end_seg") + 1)
-        return reports.join(F.broadcast(sections), cond, "inner")
-    per_seg = sections.withColumn(
-        "seg", F.explode(F.sequence(F.col("start_seg") - 1, F.col("end_seg") + 1))
+    everywhere = covered.filter(F.col("_sxway").isNull()).groupBy("seg").agg(F.collect_list("section").alias("_all"))
+    none = F.array().cast(own.schema["_own"].dataType)
+    listed = F.concat(F.coalesce("_own", none), F.coalesce("_all", none))
+    return reports.join(own, ["xway", "seg"], "left").join(everywhere, "seg", "left").select(
+        *reports.columns, F.inline(listed)
     )
-    return reports.join(per_seg, "seg", "inner").filter(xway_ok)
 
 
 def section_control_fines(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.ingest import REPORT_LINE_COLUMNS, accepted, classify_lines, rejected
@@ -27,7 +27,7 @@ from roadwatch.schema import (
     SPEED_FINES_FILE,
     SPEED_LIMIT_MPH,
 )
-from roadwatch.session import fresh_folder
+from roadwatch.session import fresh_folder, reliable_copy
 from roadwatch.sources.feed_files import is_directory, path_exists, read_feed_lines
 from roadwatch.sources.tables import position_reports
 
@@ -40,9 +40,18 @@ DEFAULT_DETECTORS: Mapping[str, Detector] = {
 }
 
 
+def _plain_text(name: str, kind: str) -> Column:
+    """A column as text; doubles below 10^20 without an exponent."""
+    text = F.col(name).cast("string")
+    if kind != "double":
+        return text
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E") & (F.abs(name) >= 1), F.coalesce(plain, text)).otherwise(text)
+
+
 def alert_lines(alerts: DataFrame) -> DataFrame:
     """One text column: the alert's columns joined by commas, in order."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in alerts.columns]
+    parts = [F.coalesce(_plain_text(c, kind), F.lit("")) for c, kind in alerts.dtypes]
     return alerts.select(F.concat_ws(",", *parts).alias("value"))
 
 
@@ -104,13 +113,19 @@ def run_detectors(
 
     The rows any default detector needs are read once and kept (memory, then
     disk) while the outputs are written; they are recomputed from the source
-    if an executor holding them is lost. Returns the alert DataFrames.
+    if an executor holding them is lost. Returns the alerts as they were
+    written, without reading the source again. Nothing is written if one of
+    the outputs exists already.
     """
+    for name in detectors:
+        path = folder.rstrip("/") + "/" + name
+        if path_exists(reports.sparkSession, path):
+            raise FileExistsError(path)
     if detectors is DEFAULT_DETECTORS:
         reports = _detector_input(reports)
     reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        outputs = {name: fn(reports) for name, fn in detectors.items()}
+        outputs = {name: reliable_copy(fn(reports)) for name, fn in detectors.items()}
         for name, df in outputs.items():
             write_alerts_csv(df, folder, name)
     finally:

@@ -20,12 +20,9 @@ removed from each line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Splits are broadcast back to the lines when at most this many can exist.
-MAX_BROADCAST_SPLITS = 2_000_000
-
 BOM = "\ufeff"
 
 
@@ -35,10 +32,16 @@ def hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` as a fully qualified URI string, as Spark reports file paths."""
-    p, fs = hadoop_path(spark, path)
-    return fs.makeQualified(p).toString()
+def relative_name(spark: SparkSession, root: str, path: str) -> Column:
+    """The column ``path``, a file path as Spark reports it, relative to ``root``.
+
+    Spark reports paths percent-encoded; the result is the plain name.
+    """
+    p, fs = hadoop_path(spark, root)
+    start = len(fs.makeQualified(p).toString().rstrip("/")) + 2
+    # A plus sign stands for itself in a path, but for a space in what url_decode reads.
+    plain = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    return F.substring(plain, start, 2**31 - 1)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -75,7 +78,6 @@ def read_feed_lines(spark: SparkSession, root: str, strip_cr: bool = True) -> Da
     do for CRLF files; without it the line is kept byte for byte, as a strict
     parser of the feed format sees it.
     """
-    prefix = qualified_path(spark, root).rstrip("/") + "/"
     raw = raw_feed_lines(spark, root)
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_id").alias("_first"),
@@ -92,15 +94,12 @@ def read_feed_lines(spark: SparkSession, root: str, strip_cr: bool = True) -> Da
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"),
         ((F.max("_size").over(whole) - F.sum("_bytes").over(whole)) >= 2).alias("_bom"),
     )
-    bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
-    if bound <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     lines = raw.join(splits, ["_path", "_block"], "inner")
     line_no = (F.col("_base") + F.col("_id") - F.col("_first") + 1).cast("int")
     value = F.regexp_replace(F.col("value"), "\r\\z", "") if strip_cr else F.col("value")
     value = F.when((line_no == 1) & F.col("_bom"), F.concat(F.lit(BOM), value)).otherwise(value)
     return lines.select(
-        F.expr(f"substr(_path, {len(prefix) + 1})").alias("feed_file"),
+        relative_name(spark, root, "_path").alias("feed_file"),
         line_no.alias("line_no"),
         value.alias("value"),
     )

@@ -56,9 +56,8 @@ def time_s_to_event_ms(time_s):
 def feed_line_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every line of every feed file arriving under ``feed_dir``: feed_file
     (relative path), line_no and value, byte for byte."""
-    from roadwatch.sources.feed_files import qualified_path
+    from roadwatch.sources.feed_files import relative_name
 
-    prefix = qualified_path(spark, feed_dir).rstrip("/") + "/"
     files = (
         spark.readStream.format("text")
         .option("maxFileAge", MAX_FILE_AGE)
@@ -71,7 +70,7 @@ def feed_line_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     # The element after a final line feed is not a line.
     lines = lines.filter(~((F.col("_i") == F.col("_n") - 1) & (F.col("value") == "")))
     return lines.select(
-        F.expr(f"substr(_path, {len(prefix) + 1})").alias("feed_file"),
+        relative_name(spark, feed_dir, "_path").alias("feed_file"),
         (F.col("_i") + 1).cast("int").alias("line_no"),
         "value",
     )
