@@ -1,10 +1,10 @@
 """Score whole documents with a gated recurrent language model.
 
 A word's probability is that of its class, given everything before it in the
-document, times that of the word within its class. The recurrent network predicts
-classes, its state carried from the first word to the last; word counts of all
-training documents give the rest. A word's class follows from its spelling, so
-words never seen in training have one too.
+document, times that of the word within its class. The recurrent network, its state
+carried from the first word to the last, predicts the class and, within it, each
+frequent word or "another word"; counts tell the other words apart. A word's class
+follows from its spelling, so words never seen in training have one too.
 """
 
 from __future__ import annotations
@@ -19,10 +19,14 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from roadwatch.llm.tables import written_copy
+
 CLASSES, SHORT, HIDDEN = 64, 40, 24
 END = CLASSES - 1
-STREAMS, STEPS, RATE, ROUNDS = 32, 16, 0.01, 2
-TRAIN_SHARE = 16
+SLOTS = 32  # of a class: one for each frequent word, and the first for all others
+FREQUENT = 20  # occurrences that make a word frequent
+STREAMS, STEPS, UPDATES, RATE, ROUNDS = 256, 16, 64, 0.01, 2
+PARTS = 16
 
 
 def word_class(word: bytes) -> int:
@@ -40,16 +44,26 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _log_softmax(y: np.ndarray) -> np.ndarray:
+    y = y - y.max(axis=1, keepdims=True)
+    return y - np.log(np.exp(y).sum(axis=1, keepdims=True))
+
+
 class ClassModel:
-    """A gated recurrent unit over word classes; all weights lie in one vector."""
+    """A gated recurrent unit over words given as slot * CLASSES + class; all weights lie in one vector.
 
-    SHAPES = [(CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (3 * HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
+    `slots` tells how many slots of each class are in use.
+    """
+
+    SHAPES = [(CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (3 * HIDDEN,), (HIDDEN, CLASSES), (CLASSES,),
+              (CLASSES, HIDDEN, SLOTS), (CLASSES, SLOTS)]
 
-    def __init__(self, weights: np.ndarray | None = None):
+    def __init__(self, weights: np.ndarray | None = None, slots: np.ndarray | None = None):
         size = sum(math.prod(s) for s in self.SHAPES)
         own = np.random.default_rng(5).normal(0, 0.1, size) if weights is None else np.array(weights)
         self.flat = own.astype(np.float32)
         self.parts = self._split(self.flat)
+        self.slots = np.ones(CLASSES, int) if slots is None else slots
 
     def _split(self, flat: np.ndarray) -> list[np.ndarray]:
         out, at = [], 0
@@ -59,53 +73,83 @@ class ClassModel:
         return out
 
     def step(self, h: np.ndarray, given: np.ndarray):
-        embed, inner, bias, _, _ = self.parts
-        x, u = embed[given] + bias, h @ inner
+        embed, inner, bias = self.parts[:3]
+        x, u = embed[given % CLASSES] + bias, h @ inner
         z, r = np.split(_sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN]), 2, axis=1)
         n = np.tanh(x[:, 2 * HIDDEN :] + r * u[:, 2 * HIDDEN :])
         return (1 - z) * n + z * h, (h, z, r, n, u[:, 2 * HIDDEN :])
 
-    def log_classes(self, h: np.ndarray) -> np.ndarray:
-        y = h @ self.parts[3] + self.parts[4]
-        y = y - y.max(axis=1, keepdims=True)
-        return y - np.log(np.exp(y).sum(axis=1, keepdims=True))
-
-    def train(self, classes: np.ndarray) -> None:
-        """One pass in windows of STEPS: errors run back within a window, the state runs on."""
-        length = (len(classes) - 1) // STREAMS
-        given = classes[: length * STREAMS].reshape(STREAMS, length)
-        wanted = classes[1 : length * STREAMS + 1].reshape(STREAMS, length)
-        h, mean, square = np.zeros((STREAMS, HIDDEN), np.float32), np.zeros_like(self.flat), np.zeros_like(self.flat)
+    def log_words(self, h: np.ndarray, words: np.ndarray, weight: np.ndarray | None = None,
+                  grads: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """log probability of each word after its state; with `grads`, adds to them and gives the states' errors."""
+        slot, kind = np.divmod(words.astype(int), CLASSES)
+        total, back = np.zeros(len(h), np.float32), np.zeros_like(h)
+
+        def choose(own, wanted, matrix, bias, d_matrix, d_bias):
+            y = _log_softmax(h[own] @ matrix + bias)
+            rows = np.arange(len(y))
+            total[own] += y[rows, wanted]
+            if grads is not None:
+                error = np.exp(y)
+                error[rows, wanted] -= 1
+                error *= weight[own, None]
+                d_matrix += h[own].T @ error
+                d_bias += error.sum(0)
+                back[own] += error @ matrix.T
+
+        _, _, _, out, out_bias, within, within_bias = self.parts
+        _, _, _, d_out, d_out_bias, d_within, d_within_bias = grads or self.parts
+        choose(slice(None), kind, out, out_bias, d_out, d_out_bias)
+        order = np.argsort(kind, kind="stable")
+        edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        for k in np.flatnonzero((self.slots > 1) & (np.diff(edges) > 0)):
+            own, n = order[edges[k] : edges[k + 1]], self.slots[k]
+            choose(own, slot[own], within[k, :, :n], within_bias[k, :n], d_within[k, :, :n], d_within_bias[k, :n])
+        return total, back
+
+    def train(self, words: np.ndarray) -> None:
+        """One pass in windows of STEPS: errors run back within a window, the state runs on to the document's end."""
+        streams = int(np.clip(len(words) // (UPDATES * STEPS), 1, STREAMS))
+        length = -(-len(words) // streams)
+        wanted = np.full(streams * length, END)
+        wanted[: len(words)] = words
+        given = np.r_[END, wanted[:-1]].reshape(streams, length)
+        real = (np.arange(streams * length) < len(words)).reshape(streams, length).astype(np.float32)
+        wanted = wanted.reshape(streams, length)
+        h, mean, square = np.zeros((streams, HIDDEN), np.float32), np.zeros_like(self.flat), np.zeros_like(self.flat)
         for turn, a in enumerate(range(0, length, STEPS), 1):
             grad = np.zeros_like(self.flat)
-            d_embed, d_inner, d_bias, d_out, d_out_bias = self._split(grad)
-            past, errors, states = [], [], []
-            for t in range(a, min(a + STEPS, length)):
-                h, kept = self.step(h, given[:, t])
-                error = np.exp(self.log_classes(h))
-                error[np.arange(STREAMS), wanted[:, t]] -= 1
-                past.append(kept), errors.append(error / (STREAMS * STEPS)), states.append(h)
-            back = np.zeros_like(h)
+            grads = self._split(grad)
+            window = slice(a, min(a + STEPS, length))
+            past, states = [], []
+            inside = (given[:, window] != END).T[:, :, None].astype(np.float32)  # a new document starts afresh
+            for t, on in enumerate(inside, a):
+                h, kept = self.step(h * on, given[:, t])
+                past.append(kept), states.append(h)
+            errors = self.log_words(np.concatenate(states), wanted[:, window].T.ravel(),
+                                    real[:, window].T.ravel() / (streams * STEPS), grads)[1].reshape(len(past), streams, HIDDEN)
+            back, changes = np.zeros_like(h), [None] * len(past)
             for k in reversed(range(len(past))):
                 before, z, r, n, u = past[k]
-                d_out += states[k].T @ errors[k]
-                d_out_bias += errors[k].sum(0)
-                back = back + errors[k] @ self.parts[3].T
+                back = back + errors[k]
                 dn = back * (1 - z) * (1 - n * n)
                 dz = back * (before - n) * z * (1 - z)
                 dr = dn * u * r * (1 - r)
-                dx = np.concatenate([dz, dr, dn], axis=1)
+                changes[k] = np.concatenate([dz, dr, dn], axis=1)
                 du = np.concatenate([dz, dr, dn * r], axis=1)
-                np.add.at(d_embed, given[:, a + k], dx)
-                d_bias += dx.sum(0)
-                d_inner += before.T @ du
-                back = back * z + du @ self.parts[1].T
+                grads[1][:] += before.T @ du
+                back = (back * z + du @ self.parts[1].T) * inside[k]
+            kinds, dx = given[:, window].T.ravel() % CLASSES, np.concatenate(changes)
+            order = np.argsort(kinds, kind="stable")
+            first = np.flatnonzero(np.r_[True, np.diff(kinds[order]) > 0])
+            grads[0][kinds[order[first]]] = np.add.reduceat(dx[order], first)
+            grads[2][:] = dx.sum(0)
             mean += 0.1 * (grad - mean)
             square += 0.01 * (grad * grad - square)
             self.flat -= RATE * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-7)
 
     def scores(self, documents: list[np.ndarray]) -> np.ndarray:
-        """log10 probability of each document's classes; documents run side by side, longest first."""
+        """log10 probability of each document's words; documents run side by side, longest first."""
         order = np.argsort([-len(d) for d in documents], kind="stable")
         lengths = np.array([len(documents[i]) for i in order])
         total = np.zeros(len(documents))
@@ -113,48 +157,79 @@ class ClassModel:
         last = np.full(len(documents), END)
         starts = np.cumsum(lengths) - lengths
         joined = np.concatenate([documents[i] for i in order])
+        states, words, waiting = [], [], 0
         for t in range(lengths[0]):
             n = int(np.searchsorted(-lengths, -t, "left"))
             h, _ = self.step(h[:n], last[:n])
             last = joined[starts[:n] + t]
-            total[:n] += self.log_classes(h)[np.arange(n), last]
+            states.append(h), words.append(last)
+            waiting += n
+            if waiting >= STREAMS * STEPS or t == lengths[0] - 1:
+                found, at = self.log_words(np.concatenate(states), np.concatenate(words))[0], 0
+                for w in words:
+                    total[: len(w)] += found[at : at + len(w)]
+                    at += len(w)
+                states, words, waiting = [], [], 0
         out = np.empty(len(documents))
         out[order] = total / math.log(10)
         return out
 
 
-def _classes(text: str | None, known: dict[bytes, int]) -> np.ndarray:
-    own = [known[w] if w in known else known.setdefault(w, word_class(w)) for w in _words(text)]
-    return np.array([*own, END], np.uint8)
+def _word_id(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word) - (1 << 63)
+
+
+def _numbered(text: str | None, known: dict[bytes, int], frequent: dict[int, int]) -> np.ndarray:
+    """slot * CLASSES + class of each word, and the end."""
+    own = [known[w] if w in known else known.setdefault(w, frequent.get(_word_id(w), 0) * CLASSES + word_class(w))
+           for w in _words(text)]
+    return np.array([*own, END], np.uint16)
+
+
+def _frequent_words(counts: DataFrame) -> tuple[dict[int, int], np.ndarray]:
+    """The slot of each frequent word within its class, and the slots in use in each class."""
+    top = counts.filter((F.col("c") >= FREQUENT) & (F.col("kind") != END)).orderBy(F.desc("c"), "word")
+    frequent, slots = {}, np.ones(CLASSES, int)
+    for r in top.limit(CLASSES * SLOTS).collect():
+        if slots[r.kind] < SLOTS:
+            frequent[r.word] = int(slots[r.kind])
+            slots[r.kind] += 1
+    return frequent, slots
+
+
+def _average(rows: pd.DataFrame) -> pd.DataFrame:
+    n = rows["n"].sum()
+    whole = sum(np.frombuffer(w, np.float32) * (k / max(n, 1)) for w, k in zip(rows["w"], rows["n"]))
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "w": [whole.astype(np.float32).tobytes()], "n": [n]})
 
 
-def _learn(docs: DataFrame) -> np.ndarray:
-    """Weights averaged over tasks that each train on their part, ROUNDS times."""
-    weights = None
+def _learn(docs: DataFrame, frequent: dict[int, int], slots: np.ndarray) -> np.ndarray:
+    """Weights averaged over tasks that each train on their part of all documents, ROUNDS times."""
+    weights = ClassModel().flat
     for _ in range(ROUNDS):
 
         def train(batches: Iterator[pd.DataFrame], start=weights) -> Iterator[pd.DataFrame]:
-            model, seen = ClassModel(start), 0
+            model, seen = ClassModel(start, slots), 0
             for rows in batches:
                 known: dict[bytes, int] = {}
-                own = np.concatenate([_classes(t, known) for t in rows["text"]])
-                if len(own) > STREAMS:
+                if len(rows):
+                    own = np.concatenate([_numbered(t, known, frequent) for t in rows["text"]])
                     model.train(own)
                     seen += len(own)
-            yield pd.DataFrame({"i": np.arange(len(model.flat)), "w": model.flat.astype(float) * seen, "n": seen})
+            yield pd.DataFrame({"part": range(PARTS), "w": [x.tobytes() for x in np.array_split(model.flat, PARTS)], "n": seen})
 
-        rows = docs.select("text").mapInPandas(train, "i int, w double, n long").groupBy("i").agg(
-            (F.sum("w") / F.sum("n")).alias("w")).orderBy("i").collect()
-        if not rows or rows[0].w is None:
-            return ClassModel(weights).flat
-        weights = np.array([r.w for r in rows], np.float32)
+        schema = "part int, w binary, n long"
+        rows = docs.select("text").mapInPandas(train, schema).groupBy("part").applyInPandas(_average, schema).collect()
+        if not rows or not rows[0].n:
+            break
+        weights = np.concatenate([np.frombuffer(r.w, np.float32) for r in sorted(rows, key=lambda r: r.part)])
     return weights
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         for k in range(0, len(rows), 200):
-            out = [(d, xxhash.xxh64_intdigest(w) - (1 << 63), word_class(w), n)
+            out = [(d, _word_id(w), word_class(w), n)
                    for d, t in zip(rows["doc_id"][k : k + 200], rows["text"][k : k + 200]) for w, n in Counter(_words(t)).items()]
             out += [(d, 0, END, 1) for d in rows["doc_id"][k : k + 200]]
             yield pd.DataFrame(out, columns=["doc_id", "word", "kind", "n"])
@@ -163,35 +238,41 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def likelihoods(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores of all documents, learned from those that aren't held out.
 
-    Counts cover every training document; the recurrent weights learn from a
-    fixed share of them, one in TRAIN_SHARE. A null or empty text is just its
-    end. Rows that share a doc_id count as one document. `base_score` is the
-    score under single-word counts alone.
+    Both counts and recurrent weights cover every training document. A null or
+    empty text is just its end. Rows that share a doc_id count as one document.
+    `base_score` is the score under single-word counts alone.
     """
     texts = docs.select("doc_id", "text")
-    model = _learn(texts.filter(~held_out & (F.pmod(F.xxhash64("doc_id"), F.lit(TRAIN_SHARE)) == 0)))
     words = texts.mapInPandas(_count_words, "doc_id long, word long, kind int, n long")
-    counts = words.filter(~held_out).groupBy("word", "kind").agg(F.sum("n").alias("c"))
-    sizes = {r.kind: (r.c, r.v) for r in counts.groupBy("kind").agg(F.sum("c").alias("c"), F.count("*").alias("v")).collect()}
-    total, distinct = (sum(x[i] for x in sizes.values()) for i in (0, 1))
-    norms = F.array(*[F.lit(math.log10(sum(sizes.get(k, (0, 0))) + 1)) for k in range(CLASSES)])
+    counts = written_copy(words.filter(~held_out).groupBy("word", "kind").agg(F.sum("n").alias("c")))
+    frequent, slots = _frequent_words(counts)
+    model = _learn(texts.filter(~held_out), frequent, slots)
+    # The network tells frequent words and ends apart; counts do so for the rest.
+    named = docs.sparkSession.createDataFrame([(0, True), *((w, True) for w in frequent)], "word long, named boolean")
+    counts = counts.join(F.broadcast(named), "word", "left").withColumn("named", F.coalesce("named", F.lit(False)))
+    sizes = {(r.kind, r.named): r.c + r.v for r in counts.groupBy("kind", "named").agg(
+        F.sum("c").alias("c"), F.count("*").alias("v")).collect()}
+    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
+    norms = F.array(*[F.lit(math.log10(sizes.get((k, False), 0) + 1)) for k in range(CLASSES)])
     c = F.coalesce("c", F.lit(0))
     summed = words.join(counts, ["word", "kind"], "left").groupBy("doc_id").agg(
         F.sum("n").alias("n_tokens"), F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * (F.log10(c + 1) - math.log10(total + distinct + 1))).alias("base_score"),
-        F.sum(F.col("n") * (F.log10(c + 1) - F.get(norms, F.col("kind")))).alias("word_score"))
+        F.sum(F.col("n") * (F.log10(c + 1) - math.log10(sum(sizes.values()) + 1))).alias("base_score"),
+        F.sum(F.when(F.col("named") | (F.col("kind") == END), 0.0).otherwise(
+            F.col("n") * (F.log10(c + 1) - F.get(norms, F.col("kind"))))).alias("word_score"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = ClassModel(model)
+        own = ClassModel(model, slots)
         for rows in batches:
             known: dict[bytes, int] = {}
             if len(rows):
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "class_score": own.scores([_classes(t, known) for t in rows["text"]])})
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "state_score": own.scores(
+                    [_numbered(t, known, frequent) for t in rows["text"]])})
 
-    classes = texts.mapInPandas(score, "doc_id long, class_score double").groupBy("doc_id").agg(F.sum("class_score").alias("class_score"))
-    return summed.join(classes, "doc_id").select(
+    states = texts.mapInPandas(score, "doc_id long, state_score double").groupBy("doc_id").agg(F.sum("state_score").alias("state_score"))
+    return summed.join(states, "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        "base_score", (F.col("word_score") + F.col("class_score")).alias("score"))
+        "base_score", (F.col("word_score") + F.col("state_score")).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

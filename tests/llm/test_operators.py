@@ -123,3 +123,22 @@ def test_recurrent_state_predicts_a_pattern():
     model.train(pattern)
     after = model.scores([pattern[:40], pattern[:0]])
     assert after[0] > before[0] / 4 and after[1] == 0
+
+
+def test_one_short_document_is_enough_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (3, "c")], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.likelihoods(docs, F.col("doc_id") == 3).collect()}
+    assert got[1].train_tokens == 4 and got[1].score < 0 and got[3].n_known == 1
+
+
+def test_words_of_one_class_are_told_apart_by_what_stands_before():
+    import numpy as np
+
+    first, second = 5, language_model.CLASSES + 5
+    pattern = np.tile(np.array([1, first, 2, second], np.uint16), 8000)
+    slots = np.ones(language_model.CLASSES, int)
+    slots[5] = 2
+    model = language_model.ClassModel(slots=slots)
+    model.train(pattern)
+    right, wrong = model.scores([np.array([1, first, 2, second] * 5), np.array([1, second, 2, first] * 5)])
+    assert right > wrong + 2
