@@ -1,52 +1,79 @@
-"""Mix sources to target weights with a Pfair schedule.
+"""Mix sources to target weights with a fair schedule.
 
-Documents are packed into blocks of about equal size within their source. With
-n of the cycle's H slots, block i of a source is released at slot i*H/n and due
-by (i+1)*H/n; of the released blocks, the one due first is placed. At any slot a
-source is then less than one block from its target. The schedule repeats after
-H slots, so one cycle is worked out and every block finds its slot by a join.
+Documents are packed into blocks of about equal size within their source. While
+all sources have blocks, block i of a source with weight p (all weights add up to
+one) is released at slot i/p and due by (i+1)/p; of the released blocks, the one
+due first is placed. At any slot a source is then less than one block from its
+exact target, however long the corpus. When a source runs out, the others share
+what it leaves by their weights.
+
+The schedule is worked out in one place from a weight and a number of blocks for
+each source: one short step for every block.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-CYCLE = 1000
+LEAST_WEIGHT = 0.001
 BLOCK_BYTES = 65536
 GROUP_BYTES = 64 << 20
+_ROUNDING = 1e-9
 
-_SCHEDULE = """aggregate(sequence(0, total - 1),
-    named_struct('done', transform(shares, n -> 0), 'slots', cast(array() as array<int>)),
-    (state, t) -> named_struct(
-        'done', transform(state.done, (c, i) -> c + int(i = {pick})),
-        'slots', array_append(state.slots, {pick})),
-    state -> state.slots)"""
-_PICK = """array_min(transform(shares, (n, i) -> if(
-    state.done[i] < n and floor(state.done[i] * total / n) <= t,
-    struct(ceil((state.done[i] + 1) * total / n) as due, i as i), null))).i"""
+
+def fair_order(weights: list[float], blocks: list[int]) -> np.ndarray:
+    """The source of each slot, by its index; every source gets as many slots as it has blocks."""
+    out = np.empty(sum(blocks), np.int32)
+    done = [0] * len(blocks)
+    active = sum(w for w, n in zip(weights, blocks) if n)
+    # Time runs so that a source is owed its weight times the time passed.
+    now, ready = 0.0, []
+    waiting = [(0.0, i) for i, n in enumerate(blocks) if n]
+    for slot in range(len(out)):
+        while waiting and (waiting[0][0] <= now + _ROUNDING * (now + 1 / active) or not ready):
+            _, i = heapq.heappop(waiting)
+            heapq.heappush(ready, ((done[i] + 1) / weights[i], i))
+        due, i = heapq.heappop(ready)
+        out[slot] = i
+        done[i] += 1
+        now += 1 / active
+        if done[i] < blocks[i]:
+            heapq.heappush(waiting, (due, i))
+            continue
+        active = sum(w for w, n, d in zip(weights, blocks, done) if d < n)
+        if active:
+            now += (now * weights[i] - done[i]) / active
+    return out
 
 
 def cycle_schedule(shares: DataFrame) -> DataFrame:
-    """(source, share) to (source, share, total, turn, slot): the slot of each of a source's turns."""
-    one = shares.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("rows"))
-    one = one.select(F.expr("transform(rows, r -> r.source)").alias("sources"),
-                     F.expr("transform(rows, r -> r.share)").alias("shares"))
-    one = one.withColumn("total", F.expr("aggregate(shares, 0, (a, n) -> a + n)")).filter("total > 0")
-    slots = one.select("sources", "shares", "total", F.posexplode(F.expr(_SCHEDULE.format(pick=_PICK))).alias("slot", "i"))
-    turns = Window.partitionBy("i").orderBy("slot")
-    return slots.select(F.expr("sources[i]").alias("source"), F.expr("shares[i]").alias("share"), "total", "slot",
-                        (F.row_number().over(turns) - 1).alias("turn"))
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, cycle: int = CYCLE,
-                block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(source, share) to (source, turn, slot): the slot of each of a source's `share` blocks.
+
+    A source weighs as much as its share, or what a column `weight` says.
+    """
+    weight = F.col("weight" if "weight" in shares.columns else "share").cast("double")
+    rows = shares.select("source", "share", weight.alias("weight")).orderBy("source").collect()
+    order = fair_order([r.weight for r in rows], [r.share for r in rows])
+    slots = np.argsort(order, kind="stable")
+    counts = np.array([r.share for r in rows], np.int64)
+    table = pd.DataFrame({"i": order[slots], "turn": np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts), "slot": slots})
+    spark = shares.sparkSession
+    names = spark.createDataFrame([(i, r.source) for i, r in enumerate(rows)], "i int, source string")
+    return spark.createDataFrame(table, "i int, turn long, slot long").join(F.broadcast(names), "i").drop("i")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, source, n_bytes, block, slot, place): read documents by (slot, place).
 
     `weights` holds (source, weight); without it a source weighs the square root
     of its bytes. Every row is placed once, copies too. A missing source counts
     as one source named ''; a null text has no bytes. Sources without a weight
-    get the least share, one slot a cycle. When a source has run out, its slots
-    stay empty and the rest keep their proportions.
+    get LEAST_WEIGHT of the whole. When a source has run out, the rest keep
+    their proportions.
     """
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
@@ -56,8 +83,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, cycle: int =
     else:
         wanted = sizes.join(weights.groupBy("source").agg(F.max("weight").alias("weight")), "source", "left")
     whole = wanted.agg(F.sum("weight")).scalar()
-    shares = wanted.select("source", F.greatest(
-        F.lit(1), F.round(cycle * F.coalesce("weight", F.lit(0.0)) / whole).cast("int")).alias("share"))
+    wanted = wanted.select("source", F.when(F.col("weight") > 0, F.col("weight") / whole).otherwise(LEAST_WEIGHT).alias("weight"))
 
     # A large source is cut into groups that are packed apart; only a row for each group meets in one place.
     groups = F.ceil((F.col("source_bytes") + 1) / GROUP_BYTES)
@@ -68,11 +94,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, cycle: int =
     used = rows.groupBy("source", "part", "own_block").agg(F.lit(1).alias("one"))
     numbered = used.withColumn("block", F.row_number().over(
         Window.partitionBy("source").orderBy("own_block", "part")) - 1).drop("one")
-    placed = rows.join(numbered, ["source", "part", "own_block"]).join(shares, "source")
-    placed = placed.withColumn("turn", F.expr("int(block % share)")).drop("share")
-    return placed.join(cycle_schedule(shares), ["source", "turn"]).select(
-        "doc_id", "source", "n_bytes", F.col("block").cast("long").alias("block"),
-        F.expr("block div share * total + slot").alias("slot"), F.col("place").cast("long").alias("place"))
+    shares = used.groupBy("source").agg(F.count("*").alias("share")).join(wanted, "source")
+    slots = cycle_schedule(shares).withColumnRenamed("turn", "block")
+    return rows.join(numbered.join(slots, ["source", "block"]), ["source", "part", "own_block"]).select(
+        "doc_id", "source", "n_bytes", F.col("block").cast("long").alias("block"), "slot", F.col("place").cast("long").alias("place"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

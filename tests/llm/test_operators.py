@@ -81,6 +81,20 @@ def test_schedule_stays_within_a_block(spark):
     assert placed == shares
 
 
+def test_exact_weights_hold_in_a_long_corpus():
+    weights = [0.40049, 0.35049, 0.24862, 0.0004]
+    placed = [0] * 4
+    for t, i in enumerate(mixing.fair_order(weights, [round(w * 100_000) for w in weights]).tolist(), 1):
+        placed[i] += 1
+        assert all(abs(n - w * t) < 1 for n, w in zip(placed, weights))
+
+
+def test_other_sources_keep_their_proportions_when_one_runs_out():
+    order = mixing.fair_order([0.5, 0.3, 0.2], [10, 300, 200]).tolist()
+    late = order[order.index(1, 30):][:100]
+    assert 0 not in late and abs(late.count(1) - 60) <= 1
+
+
 def test_every_document_is_placed_once(docs):
     assert sorted(r.doc_id for r in mixing.mix_sources(docs.union(docs)).collect()) == sorted([*range(9), *range(9)])
 
