@@ -123,6 +123,15 @@ def test_notice_with_a_changed_word():
     assert licenses.find_notices("a driving license", wanted) == []
 
 
+def test_every_license_text_and_repeat_is_found():
+    wanted = {k: licenses._WORD.findall(v.lower()) for k, v in licenses.NOTICES.items()}
+    for name, wording in licenses.NOTICES.items():
+        text = f"Some words before. {wording} And some between. {wording} {wording}"
+        own = [n for n in licenses.find_notices(text, wanted) if n["license"] == name]
+        assert [n["coverage"] for n in own] == [1, 1, 1]
+        assert all(a["end"] <= b["start"] for a, b in zip(own, own[1:]))
+
+
 def test_disguised_words_are_restored():
     restorer = toxicity.Restorer.learn(["the silly person said silly things"] * 5)
     assert restorer.text("s1lly") == "silly" and restorer.text("s i l l y") == "silly"
