@@ -117,6 +117,14 @@ def test_chunks_join_up_and_copies_repeat(docs):
     assert any(r.repeated for r in rows if r.doc_id == 4) and not any(r.repeated for r in rows if r.doc_id == 3)
 
 
+def test_exact_copies_repeat_wholly(spark):
+    texts = ["short", *(BASE[:n] for n in range(40, 400, 9))]
+    rows = [(i, t) for i, t in enumerate(texts + texts)]
+    got = chunks.document_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.repeated for r in got if r.doc_id >= len(texts))
+    assert all(r.n_bytes >= chunks.LEAST_BYTES for r in got if r.doc_id % len(texts))
+
+
 def test_notice_with_a_changed_word():
     wanted = {"MIT": ["released", "under", "the", "mit", "license"]}
     assert licenses.find_notices("It is released under an MIT license.", wanted)[0]["coverage"] == 0.8
