@@ -105,6 +105,18 @@ def test_quality_counts(docs):
     assert got[3].n_words == 60 and got[3].n_repeat_words == 0 and got[3].kept
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_errors_are_few_at_any_size(spark, data_root, size):
+    docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/{size}/labels.parquet").select("doc_id", "quality").distinct()
+    known = F.pmod("doc_id", F.lit(2)) == 0
+    judged = quality.quality_verdicts(docs, quality.trusted_documents(docs, labels.filter(known)))
+    wrong = judged.join(labels.filter(~known | (F.col("quality") == 0)), "doc_id").groupBy("quality").agg(
+        F.avg((F.col("kept") != (F.col("quality") == 1)).cast("int")).alias("share"))
+    shares = {r.quality: r.share for r in wrong.collect()}
+    assert shares[0] < 0.05 and shares[1] < 0.05, shares
+
+
 def test_repeated_words_and_lines(spark):
     text = "a b c d e f\na b c d e f\nx"
     r = quality.quality_verdicts(*[spark.createDataFrame([(1, text)], "doc_id long, text string")] * 2).first()
