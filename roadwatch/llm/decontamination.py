@@ -8,6 +8,7 @@ aligned, inside the band.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,6 +55,8 @@ class PassageIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [i for i, _ in items]
         self.items = [np.frombuffer(t.lower().encode(), np.uint8) for _, t in items]
+        self.short = [(i, re.compile(rf"(?<!\w){re.escape(t.lower().strip())}(?!\w)")) for i, t in items
+                      if t.strip() and len(t.lower().encode()) < Q]
         codes = [_codes(x) for x in self.items]
         self.codes = np.concatenate([np.zeros(0, np.uint64), *codes])
         self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
@@ -65,21 +68,22 @@ class PassageIndex:
 
     def bounds(self, item: int) -> tuple[int, int, int]:
         m = min(len(self.items[item]), PASSAGE_BYTES)
-        k = int(m * EDIT_SHARE)
+        k = min(int(m * EDIT_SHARE), max(0, (m - Q) // Q))  # edits must leave a q-gram whole
         return m, k, m + 1 - Q - k * Q
 
     def matches(self, text: str) -> set[int]:
-        data = np.frombuffer(text.lower().encode(), np.uint8)
+        low_text = text.lower()
+        found = {i for i, words in self.short if words.search(low_text)}
+        data = np.frombuffer(low_text.encode(), np.uint8)
         codes = _codes(data)
         at = np.flatnonzero(self.seen[_slot(codes)])
         if not len(at):
-            return set()
+            return found
         low = np.searchsorted(self.codes, codes[at], "left")
         n = np.searchsorted(self.codes, codes[at], "right") - low
         place = np.repeat(at, n)
         entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         item, offset = self.item[entry], self.offset[entry]
-        found: set[int] = set()
         for i in np.flatnonzero(np.bincount(item, minlength=len(self.items))):
             m, k, least = self.bounds(i)
             own = item == i
@@ -116,8 +120,8 @@ class PassageIndex:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_ids): a row for each input row, with the benchmark items found in its text.
 
-    Null and empty texts match nothing, nor do items shorter than about 20
-    bytes. A benchmark over SLICE_BYTES is taken in slices of that size, each in
+    Null and empty texts match nothing. Items under Q bytes are found as exact
+    whole words. A benchmark over SLICE_BYTES is taken in slices of that size, each in
     a pass of its own, so what executors hold of it stays bounded.
     """
     items = benchmark.select("item_id", "text").filter("text is not null and item_id is not null").distinct()

@@ -71,6 +71,17 @@ def test_passage_with_edits_is_found(spark):
     assert {r.doc_id: r.item_ids for r in decontamination.benchmark_matches(docs, items).collect()} == {1: [9], 2: [], 3: [], 4: []}
 
 
+def test_short_passages_are_found():
+    text = "the quick brown fox jumps over it"
+    for n in range(3, len(text) + 1):
+        if text[n:n + 1] in ("", " "):
+            index = decontamination.PassageIndex([(n, text[:n])])
+            assert index.matches(f"so {text} again") == {n} and index.matches("nothing of it here") == set()
+    for n in range(decontamination.Q, 30):
+        assert decontamination.PassageIndex([(n, (text * 2)[:n])]).matches(f"so {text * 2} again") == {n}
+    assert decontamination.PassageIndex([(1, "cat")]).matches("a category") == set()
+
+
 def test_schedule_stays_within_a_block(spark):
     shares = {"a": 50, "b": 30, "c": 19, "d": 1}
     plan = mixing.cycle_schedule(spark.createDataFrame(list(shares.items()), "source string, share int")).orderBy("slot").collect()
