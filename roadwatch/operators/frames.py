@@ -1,277 +1,125 @@
-"""Count frames over each key's ordered reports, built to survive skew.
+"""Count frames and runs over each key's ordered reports, built to survive skew.
 
 Within a key, reports are ordered by ``(time_s, pos, seg)``; repeated rows are
-separate reports. The frame of a report is the report and the up to three
-reports directly before it. Frames decide the accident rule (four reports at
-one position), so every report needs its exact predecessors no matter how far
-back in time they lie.
+separate reports. The frame of a report is the report and the up to ``n - 1``
+reports directly before it, however far back in time they lie.
 
 The plan never puts a whole key into one task:
 
-1. Identical rows are counted once (``_cnt``), on a shuffle over all columns,
-   so a large group of copies costs one row. The counted rows are written to
-   the checkpoint folder once; every later branch reads them from there.
-2. Distinct rows are cut into fixed event-time buckets and ordered within each
-   (key, bucket) by a window, which yields in-bucket predecessors. A bucket
-   that holds too many distinct rows of one key is cut further, into seconds.
-3. The last three rows of every bucket (its tail) form a small table ordered
-   per key; from it, each bucket learns the three rows before its start
-   ("ghosts"), however many empty buckets lie between.
-4. Rows are joined with their bucket's ghosts without moving the rows, and
-   copies are expanded back into reports at the end.
+1. Identical rows are counted once. Only the first ``n - 1`` copies of a row see
+   other rows in their frames and go on; the frames of all further copies hold
+   copies only, so they are written down at once and spread over the tasks.
+2. Rows are ordered within fixed event-time buckets of a key. From its ``n``-th
+   row on, a bucket's frames are complete.
+3. The first and last ``n - 1`` rows of every bucket are ordered once more, per
+   key: there the first rows find their predecessors in earlier buckets.
+
+Runs work likewise: runs inside a bucket are complete, and only a bucket's first
+and last run are ordered per key, to be joined with their neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadwatch.operators.expand import repeat_rows
-from roadwatch.operators.keys import join_on_keys
-from roadwatch.session import reliable_copy
+from roadwatch.schema import STOP_FRAME_REPORTS
 
 DEFAULT_BUCKET_S = 3600
-# A fixed bucket of one key holding more distinct rows than this is cut into seconds.
-DEFAULT_HOT_ROWS = 1_000_000
-FRAME = 4
-_FRAME_ELEMENTS = "array<struct<frame_size:int,frame_start:bigint,frame_same_pos:boolean,_repeat:bigint>>"
-
-
-def _row() -> Column:
-    return F.struct(F.col("time_s").alias("t"), F.col("pos").alias("p"), F.col("_cnt").alias("c"))
-
-
-@dataclass
-class Ordered:
-    """Distinct rows of each key with their in-bucket order and bucket ghosts."""
-
-    keys: list[str]
-    rows: DataFrame
-    ghosts: DataFrame
-
-
-def _buckets(distinct: DataFrame, keys: list[str], bucket_s: int, hot_rows: int) -> DataFrame:
-    """Add ``_b``, the bucket of each distinct row: the start second of its
-    fixed bucket, or, inside a hot bucket (more than ``hot_rows`` distinct rows
-    of one key), the row's own second. Bucket ids grow with time, so buckets
-    stay contiguous ranges of the report order.
-
-    The hot-bucket list is small by construction (each entry stands for more
-    than ``hot_rows`` rows); it is joined back without a hint, so adaptive
-    execution broadcasts it once measured, and splits the shuffle of a skewed
-    bucket otherwise.
-    """
-    start = F.floor(F.col("time_s") / F.lit(bucket_s)) * F.lit(bucket_s)
-    distinct = distinct.withColumn("_cb", start)
-    # Counting through _cnt keeps this branch's input identical to the main
-    # one, so the distinct rows are computed and shuffled once and reused.
-    hot = (
-        distinct.groupBy(*keys, "_cb")
-        .agg(F.sum(F.signum("_cnt")).alias("_rows"))
-        .filter(F.col("_rows") > hot_rows)
-        .select(*keys, "_cb", F.lit(True).alias("_hot"))
-    )
-    marked = join_on_keys(distinct, hot, keys + ["_cb"], "left")
-    return marked.withColumn(
-        "_b", F.when(F.col("_hot"), F.col("time_s")).otherwise(F.col("_cb"))
-    ).drop("_cb", "_hot")
 
 
-def order_rows(
-    reports: DataFrame,
-    keys: Sequence[str],
-    bucket_s: int = DEFAULT_BUCKET_S,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> Ordered:
+def _bucketed(reports: DataFrame, keys: Sequence[str], bucket_s: int) -> DataFrame:
+    """Distinct rows with their number of copies and their time bucket."""
     if bucket_s < 1:
         raise ValueError("bucket_s must be positive")
-    keys = list(keys)
-    kb = keys + ["_b"]
-    distinct = reports.groupBy(*keys, "time_s", "pos", "seg").agg(F.count(F.lit(1)).alias("_cnt"))
-    # Several branches read the distinct rows (hot buckets, ordering, ghosts).
-    # They are written once to the checkpoint folder, so the reports are
-    # scanned and shuffled once and lineage stays short.
-    distinct = reliable_copy(distinct)
-    distinct = _buckets(distinct, keys, bucket_s, hot_rows)
-
-    w = Window.partitionBy(*kb).orderBy("time_s", "pos", "seg")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    order_key = F.struct("time_s", "pos", "seg")
-    rows = distinct.select(
-        *distinct.columns,
-        F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
-        F.lag(_row(), 1).over(w).alias("_l1"),
-        F.lag(_row(), 2).over(w).alias("_l2"),
-        F.lag(_row(), 3).over(w).alias("_l3"),
-    )
-    # Local run starts: a row starts a run when its position differs from the
-    # row before it; a bucket's first row starts one tentatively.
-    rows = rows.withColumn(
-        "_ls",
-        F.max(
-            F.when((F.col("_rn") == 1) | (F.col("_l1.p") != F.col("pos")), order_key)
-        ).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
+    counted = reports.groupBy(*keys, "time_s", "pos", "seg").agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.withColumn("_bucket", F.floor(F.col("time_s") / F.lit(bucket_s)))
 
-    tails = rows.filter(F.col("_rn") > F.col("_n") - (FRAME - 1)).select(
-        *kb, "time_s", "pos", "seg", "_cnt", "_rn", "_n"
-    )
-    wt = Window.partitionBy(*keys).orderBy("_b", "time_s", "pos", "seg")
-    ghosts = tails.select(
-        *kb,
-        "_rn",
-        "_n",
-        F.array(*[F.lag(_row(), i).over(wt) for i in range(1, FRAME)]).alias("_ghosts"),
-    )
-    ghosts = ghosts.filter(F.col("_rn") == F.greatest(F.lit(1), F.col("_n") - (FRAME - 2))).select(
-        *kb, "_ghosts"
-    )
-    return Ordered(keys, rows, ghosts)
 
-
-def _with_predecessors(o: Ordered) -> DataFrame:
-    """Distinct rows with ``_preds``: up to three preceding distinct rows, nearest first.
-
-    Every row is joined with its bucket's ghosts; the rows are already
-    partitioned by (key, bucket), so only the small ghost table moves.
-    """
-    lags = F.array("_l1", "_l2", "_l3")
-    rows = join_on_keys(o.rows, o.ghosts, o.keys + ["_b"])
-    return rows.withColumn(
-        "_preds",
-        F.slice(
-            F.concat(
-                F.filter(lags, lambda e: e.isNotNull()),
-                F.filter(F.col("_ghosts"), lambda e: e.isNotNull()),
-            ),
-            1,
-            FRAME - 1,
-        ),
-    ).drop("_ghosts")
-
-
-def _frames_of_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per distinct row, the frames of its copies: one element for each of the
-    first three copies, which see different frames, and one element standing
-    for all further copies (``_repeat`` of them), whose frames hold copies only."""
-    earlier = F.slice(
-        F.flatten(
-            F.transform(
-                F.col("_preds"),
-                lambda e: F.array_repeat(
-                    F.struct(e["t"].alias("t"), e["p"].alias("p")),
-                    F.least(e["c"], F.lit(FRAME - 1)).cast("int"),
-                ),
-            )
-        ),
-        1,
-        FRAME - 1,
-    )
-
-    def copy_frame(i):
-        m = F.least(F.lit(FRAME) - i, F.size(F.col("_e")))
-        return F.struct(
-            (i + m).cast("int").alias("frame_size"),
-            F.when(m > 0, F.element_at(F.col("_e"), m)["t"]).otherwise(F.col("time_s")).alias("frame_start"),
-            F.forall(F.slice(F.col("_e"), 1, m), lambda e: e["p"] == F.col("pos")).alias("frame_same_pos"),
-            F.lit(1).cast("bigint").alias("_repeat"),
-        )
-
-    bulk = F.struct(
-        F.lit(FRAME).cast("int").alias("frame_size"),
-        F.col("time_s").alias("frame_start"),
-        F.lit(True).alias("frame_same_pos"),
-        (F.col("_cnt") - (FRAME - 1)).alias("_repeat"),
-    )
-    firsts = F.transform(F.sequence(F.lit(1), F.least(F.col("_cnt"), F.lit(FRAME - 1)).cast("int")), copy_frame)
-    no_bulk = F.array().cast(_FRAME_ELEMENTS)
-    elements = F.concat(firsts, F.when(F.col("_cnt") > FRAME - 1, F.array(bulk)).otherwise(no_bulk))
-    return rows.select(*keys, "time_s", "pos", "seg", "_cnt", earlier.alias("_e")).select(
-        *keys, "time_s", "pos", "seg", F.explode(elements).alias("_f")
-    ).select(*keys, "time_s", "pos", "seg", "_f.*")
+def _frame_columns(window: WindowSpec, n: int) -> dict:
+    frame = window.rowsBetween(1 - n, 0)
+    return {
+        "frame_size": F.count(F.lit(1)).over(frame),
+        "frame_start": F.first("time_s").over(frame),
+        "frame_same_pos": F.min("pos").over(frame) == F.max("pos").over(frame),
+    }
 
 
 def report_frames(
     reports: DataFrame,
     keys: Sequence[str],
+    n: int = STOP_FRAME_REPORTS,
     bucket_s: int = DEFAULT_BUCKET_S,
     only_full_same_pos: bool = False,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """One row per report: keys, ``time_s``, ``pos``, ``seg``, ``frame_size``,
     ``frame_start`` (time of the frame's first report) and ``frame_same_pos``.
 
-    With ``only_full_same_pos`` only frames of four reports at one position are
-    kept, before copies are expanded.
+    With ``only_full_same_pos`` only frames of ``n`` reports at one position are kept.
     """
-    o = order_rows(reports, keys, bucket_s, hot_rows)
-    frames = _frames_of_copies(_with_predecessors(o), o.keys)
+    if n < 1:
+        raise ValueError("a frame holds one report at least")
+    keys, apart = list(keys), max(1, n - 1)
+    columns = [*keys, "time_s", "pos", "seg", "frame_size", "frame_start", "frame_same_pos"]
+    counted = _bucketed(reports, keys, bucket_s)
+
+    copy = F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(apart)).cast("int")))
+    order = ["time_s", "pos", "seg", "_copy"]
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    placed = counted.select(*keys, "_bucket", "time_s", "pos", "seg", copy.alias("_copy")).withColumns({
+        **_frame_columns(inside, n),
+        "_place": F.row_number().over(inside),
+        "_near_end": F.lead("time_s", apart).over(inside).isNull(),
+    })
+    complete = placed.filter(F.col("_place") >= n).select(columns)
+    edges = placed.filter((F.col("_place") < n) | F.col("_near_end"))
+    across = _frame_columns(Window.partitionBy(*keys).orderBy(*order), n)
+    opening = edges.withColumns(across).filter(F.col("_place") < n).select(columns)
+    frames = complete.unionByName(opening)
     if only_full_same_pos:
-        frames = frames.filter((F.col("frame_size") == FRAME) & F.col("frame_same_pos"))
-    return repeat_rows(frames, "_repeat")
+        frames = frames.filter((F.col("frame_size") == n) & F.col("frame_same_pos"))
+
+    many = counted.filter(F.col("_copies") > apart).select(
+        *keys, "time_s", "pos", "seg", F.lit(n).cast("bigint").alias("frame_size"), F.col("time_s").alias("frame_start"),
+        F.lit(True).alias("frame_same_pos"), (F.col("_copies") - apart).alias("_repeat"))
+    return frames.unionByName(repeat_rows(many, "_repeat"))
 
 
 def full_frames_at_one_position(
-    reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS
+    reports: DataFrame, keys: Sequence[str], n: int = STOP_FRAME_REPORTS, bucket_s: int = DEFAULT_BUCKET_S
 ) -> DataFrame:
-    """Frames of four reports sharing one position: start_time, end_time,
-    keys, seg of the fourth report and the position."""
-    f = report_frames(reports, keys, bucket_s, only_full_same_pos=True, hot_rows=hot_rows)
-    return f.select(
-        F.col("frame_start").alias("start_time"),
-        F.col("time_s").alias("end_time"),
-        *keys,
-        "seg",
-        "pos",
+    """Frames of ``n`` reports sharing one position: start_time, end_time,
+    keys, seg of the last report and the position."""
+    frames = report_frames(reports, keys, n, bucket_s, only_full_same_pos=True)
+    return frames.select(
+        F.col("frame_start").alias("start_time"), F.col("time_s").alias("end_time"), *keys, "seg", "pos"
     )
 
 
-def position_runs(
-    reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def position_runs(reports: DataFrame, keys: Sequence[str], bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Maximal runs of consecutive reports (in order) at one position.
 
     One row per run: keys, ``pos``, ``start_time``, ``end_time``, ``n_reports``.
     """
-    o = order_rows(reports, keys, bucket_s, hot_rows)
-    keys = o.keys
-    kb = keys + ["_b"]
-    local = o.rows.groupBy(*kb, "_ls").agg(
-        F.sum("_cnt").alias("n_reports"),
-        F.max("time_s").alias("_last"),
-    )
-    wk = Window.partitionBy(*keys).orderBy("_b")
-    buckets = local.groupBy(*kb).agg(
-        F.min("_ls").alias("_bfirst"),
-        F.max("_ls").alias("_lsmax"),
-        F.count(F.lit(1)).alias("_nloc"),
-    )
-    buckets = join_on_keys(buckets, o.ghosts, kb)
-    before = F.col("_ghosts")[0]
-    buckets = buckets.withColumn("_fis", before.isNull() | (before["p"] != F.col("_bfirst.pos")))
-    buckets = buckets.withColumn(
-        "_btrue", F.when(F.col("_nloc") > 1, F.col("_lsmax")).when(F.col("_fis"), F.col("_bfirst"))
-    )
-    buckets = buckets.withColumn(
-        "_carry", F.last("_btrue", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    buckets = buckets.select(
-        *kb, "_bfirst", F.when(F.col("_fis"), F.col("_bfirst")).otherwise(F.col("_carry")).alias("_fstart")
-    )
-    resolved = join_on_keys(local, buckets, kb).withColumn(
-        "_start", F.when(F.col("_ls") == F.col("_bfirst"), F.col("_fstart")).otherwise(F.col("_ls"))
-    )
-    runs = resolved.groupBy(*keys, "_start").agg(
-        F.sum("n_reports").alias("n_reports"), F.max("_last").alias("end_time")
-    )
-    return runs.select(
-        *keys,
-        F.col("_start.pos").alias("pos"),
-        F.col("_start.time_s").alias("start_time"),
-        "end_time",
-        "n_reports",
-    )
+    keys = list(keys)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("time_s", "pos", "seg")
+    moved = F.coalesce(F.lag("pos").over(inside) != F.col("pos"), F.lit(True))
+    rows = _bucketed(reports, keys, bucket_s).withColumn("_moved", moved.cast("int"))
+    rows = rows.withColumn("_run", F.sum("_moved").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("n_reports").alias("n_reports")]
+    local = rows.groupBy(*keys, "_bucket", "_run").agg(
+        F.first("pos").alias("pos"), F.min("time_s").alias("start_time"), F.max("time_s").alias("end_time"),
+        F.sum("_copies").alias("n_reports"))
+    later = F.lead("_run").over(Window.partitionBy(*keys, "_bucket").orderBy("_run"))
+    local = local.withColumn("_edge", (F.col("_run") == 1) | later.isNull())
+
+    across = Window.partitionBy(*keys).orderBy("_bucket", "_run")
+    goes_on = (F.col("_run") == 1) & F.coalesce(F.lag("pos").over(across) == F.col("pos"), F.lit(False))
+    edges = local.filter("_edge").withColumn("_begins", (~goes_on).cast("int"))
+    edges = edges.withColumn("_whole", F.sum("_begins").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = edges.groupBy(*keys, "pos", "_whole").agg(*merged)
+    columns = [*keys, "pos", "start_time", "end_time", "n_reports"]
+    return local.filter("not _edge").select(columns).unionByName(joined.select(columns))

@@ -41,11 +41,13 @@ _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 @dataclass(frozen=True)
 class Measure:
     """A per-session value: ``first`` aggregates reports, ``again`` merges
-    partial values of the measure (referenced by ``name``) and of others."""
+    partial values of the measure (referenced by ``name``) and of others, taken
+    from disjoint sets of seconds. ``meet`` merges values whose seconds may be shared."""
 
     name: str
     first_agg: Column
     again_agg: Column
+    meet_agg: Column | None = None
 
     def first(self) -> Column:
         return self.first_agg.alias(self.name)
@@ -53,6 +55,9 @@ class Measure:
     def again(self) -> Column:
         return self.again_agg.alias(self.name)
 
+    def meet(self) -> Column:
+        return (self.again_agg if self.meet_agg is None else self.meet_agg).alias(self.name)
+
 
 def simple(name: str, value: Column, merge: str) -> Measure:
     """A measure merged the same way at every level: ``sum``, ``min`` or ``max``
@@ -64,14 +69,15 @@ def extreme_point(time_name: str, pos_name: str, where: Column, earliest: bool)
     """Time and position of the earliest (or latest) report satisfying
     ``where``; on a time tie the lowest (or highest) position."""
     t, p = F.col("time_s"), F.col("pos")
+    point = F.when(F.col(time_name).isNotNull(), F.struct(time_name, pos_name))
     if earliest:
         return [
             Measure(time_name, F.min(F.when(where, t)), F.min(time_name)),
-            Measure(pos_name, F.min(F.when(where, p)), F.min_by(pos_name, time_name)),
+            Measure(pos_name, F.min(F.when(where, p)), F.min_by(pos_name, time_name), F.min(point)[pos_name]),
         ]
     return [
         Measure(time_name, F.max(F.when(where, t)), F.max(time_name)),
-        Measure(pos_name, F.max(F.when(where, p)), F.max_by(pos_name, time_name)),
+        Measure(pos_name, F.max(F.when(where, p)), F.max_by(pos_name, time_name), F.max(point)[pos_name]),
     ]
 
 
@@ -123,3 +129,24 @@ def gap_sessions(
         F.max("_last").alias("end_time"), *[m.again() for m in measures]
     )
     return sessions.withColumnRenamed("_start", "start_time")
+
+
+def second_sessions(reports: DataFrame, keys: Sequence[str], measures: Sequence[Measure], time_col: str = "time_s") -> DataFrame:
+    """One session for every key and second with reports, to be joined by :func:`merge_sessions`."""
+    t = F.col(time_col)
+    return reports.groupBy(*keys, t.alias("start_time")).agg(F.min(t).alias("end_time"), *[m.first() for m in measures])
+
+
+def merge_sessions(sessions: DataFrame, keys: Sequence[str], gap_s: int, measures: Sequence[Measure]) -> DataFrame:
+    """Join sessions of a key that lie at most ``gap_s`` apart or overlap.
+
+    Takes and returns the rows of :func:`gap_sessions`: sessions found in
+    different sets of reports become those of all the reports together.
+    """
+    order = Window.partitionBy(*keys).orderBy("start_time", "end_time")
+    reached = F.max("end_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("start_time") - reached > gap_s), F.col("start_time"))
+    marked = sessions.withColumn("_begins", begins)
+    marked = marked.withColumn("_start", F.max("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = marked.groupBy(*keys, "_start").agg(F.max("end_time").alias("_end"), *[m.meet() for m in measures])
+    return merged.select(*keys, F.col("_start").alias("start_time"), F.col("_end").alias("end_time"), *[m.name for m in measures])

@@ -18,15 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.filters import filter_stopped
-from roadwatch.operators.frames import (
-    DEFAULT_BUCKET_S,
-    DEFAULT_HOT_ROWS,
-    FRAME,
-    full_frames_at_one_position,
-    position_runs,
-    report_frames,
-)
-from roadwatch.schema import ACCIDENT_COLUMNS, TRAJECTORY
+from roadwatch.operators.frames import DEFAULT_BUCKET_S, full_frames_at_one_position, position_runs, report_frames
+from roadwatch.schema import ACCIDENT_COLUMNS, STOP_FRAME_REPORTS, TRAJECTORY
 from roadwatch.sources.tables import position_reports
 
 
@@ -34,25 +27,25 @@ def _keep(reports: DataFrame) -> DataFrame:
     return reports.select(*TRAJECTORY, "time_s", "pos", "seg")
 
 
-def accidents(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Alerts for every four successive stopped reports at one position:
-    start_time, end_time, vid, xway, seg (of the fourth report), dir, pos."""
+def accidents(reports: DataFrame, n: int = STOP_FRAME_REPORTS, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Alerts for every ``n`` successive stopped reports at one position:
+    start_time, end_time, vid, xway, seg (of the last report), dir, pos."""
     stopped = _keep(filter_stopped(reports))
-    return full_frames_at_one_position(stopped, TRAJECTORY, bucket_s, hot_rows).select(*ACCIDENT_COLUMNS)
+    return full_frames_at_one_position(stopped, TRAJECTORY, n, bucket_s).select(*ACCIDENT_COLUMNS)
 
 
 def stationary_frames_any_speed(
-    reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS
+    reports: DataFrame, n: int = STOP_FRAME_REPORTS, bucket_s: int = DEFAULT_BUCKET_S
 ) -> DataFrame:
     """As :func:`accidents` but over every report whatever its speed, null included."""
-    return full_frames_at_one_position(_keep(reports), TRAJECTORY, bucket_s, hot_rows).select(*ACCIDENT_COLUMNS)
+    return full_frames_at_one_position(_keep(reports), TRAJECTORY, n, bucket_s).select(*ACCIDENT_COLUMNS)
 
 
-def stop_count_frames(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """For every stopped report, the frame of its trajectory's last four
+def stop_count_frames(reports: DataFrame, n: int = STOP_FRAME_REPORTS, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """For every stopped report, the frame of its trajectory's last ``n``
     stopped reports: frame_size, frame_start and whether all share its position."""
     stopped = _keep(filter_stopped(reports))
-    return report_frames(stopped, TRAJECTORY, bucket_s, hot_rows=hot_rows).select(
+    return report_frames(stopped, TRAJECTORY, n, bucket_s).select(
         *TRAJECTORY,
         "time_s",
         "pos",
@@ -63,18 +56,17 @@ def stop_count_frames(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_
     )
 
 
-def stop_episodes(reports: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def stop_episodes(reports: DataFrame, n: int = STOP_FRAME_REPORTS, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Maximal runs of a trajectory's stopped reports at one position that hold
-    at least four reports, with the number of alerts each gives."""
-    stopped = _keep(filter_stopped(reports))
-    runs = position_runs(stopped, TRAJECTORY, bucket_s, hot_rows)
-    return runs.filter(F.col("n_reports") >= FRAME).select(
+    at least ``n`` reports, with the number of alerts each gives."""
+    runs = position_runs(_keep(filter_stopped(reports)), TRAJECTORY, bucket_s)
+    return runs.filter(F.col("n_reports") >= n).select(
         *TRAJECTORY,
         "pos",
         "start_time",
         "end_time",
         "n_reports",
-        (F.col("n_reports") - (FRAME - 1)).alias("alerts"),
+        (F.col("n_reports") - (n - 1)).alias("alerts"),
     )
 
 

@@ -42,7 +42,8 @@ def guard_after(end: Column) -> Column:
     return F.when(end == HIGHEST_SEG, end).otherwise(end + 1)
 
 
-def _corridor_measures(start: Column, end: Column) -> list[Measure]:
+def corridor_measures(start: Column, end: Column) -> list[Measure]:
+    """What a session must keep to be judged as a crossing."""
     seg = F.col("seg")
     at_end = (seg == start) | (seg == end)
     return [
@@ -55,7 +56,9 @@ def _corridor_measures(start: Column, end: Column) -> list[Measure]:
     ]
 
 
-def _crossing_columns(sessions: DataFrame) -> DataFrame:
+def complete_crossings(sessions: DataFrame) -> DataFrame:
+    """Sessions with the measures above that crossed the whole corridor, with their speeds."""
+    sessions = sessions.filter(F.col("saw_before") & F.col("saw_after") & F.col("entry_time").isNotNull())
     mps = metres_per_second(F.col("entry_time"), F.col("entry_pos"), F.col("exit_time"), F.col("exit_pos"))
     return sessions.select(
         "*",
@@ -76,7 +79,7 @@ def corridor_session_table(
     guard flags, entry and exit points. Reports outside ``start - 1 .. end + 1``
     are removed before sessions form, so they never keep a session alive."""
     inside = reports.filter(F.col("seg").between(start - 1, end + 1))
-    measures = _corridor_measures(F.lit(start), F.lit(end))
+    measures = corridor_measures(F.lit(start), F.lit(end))
     return gap_sessions(inside, TRAJECTORY, gap_s, measures, bucket_s=bucket_s)
 
 
@@ -109,9 +112,7 @@ def corridor_crossings(
 ) -> DataFrame:
     """Every complete crossing with entry, exit and average speed, fined or
     not; speeds are null when entry and exit share a time."""
-    s = corridor_session_table(reports, start, end, gap_s, bucket_s)
-    s = s.filter(F.col("saw_before") & F.col("saw_after") & F.col("entry_time").isNotNull())
-    return _crossing_columns(s).select(
+    return complete_crossings(corridor_session_table(reports, start, end, gap_s, bucket_s)).select(
         *TRAJECTORY,
         "entry_time",
         "entry_pos",
@@ -137,7 +138,7 @@ def average_speed_fines(
     return c.filter(F.col("avg_mph") > F.lit(limit)).select(*AVERAGE_SPEED_FINE_COLUMNS)
 
 
-def _sections_for_reports(reports: DataFrame, sections: DataFrame) -> DataFrame:
+def sections_for_reports(reports: DataFrame, sections: DataFrame) -> DataFrame:
     """Pair each report with every section it belongs to: same highway (a null
     section highway means every highway) and a segment from start - 1 to end + 1.
 
@@ -160,6 +161,11 @@ def _sections_for_reports(reports: DataFrame, sections: DataFrame) -> DataFrame:
     )
 
 
+def section_measures() -> list[Measure]:
+    """Measures of a session within one section, each report carrying the section's columns."""
+    return corridor_measures(F.col("start_seg"), F.col("end_seg")) + [simple("limit_mph", F.col("limit_mph"), "max")]
+
+
 def section_control_fines(
     reports: DataFrame,
     sections: DataFrame,
@@ -170,14 +176,8 @@ def section_control_fines(
     table, each with its own highway, bounds and limit. A section whose bounds
     are reversed gives nothing; overlapping sections may fine one crossing
     each. Columns: section_id, entry_time, exit_time, vid, xway, dir, avg_mph."""
-    paired = _sections_for_reports(reports, sections)
-    measures = _corridor_measures(F.col("start_seg"), F.col("end_seg")) + [
-        simple("limit_mph", F.col("limit_mph"), "max")
-    ]
-    keys = ("section_id",) + TRAJECTORY
-    s = gap_sessions(paired, keys, gap_s, measures, bucket_s=bucket_s)
-    s = s.filter(F.col("saw_before") & F.col("saw_after") & F.col("entry_time").isNotNull())
-    c = _crossing_columns(s)
+    paired = sections_for_reports(reports, sections)
+    c = complete_crossings(gap_sessions(paired, ("section_id",) + TRAJECTORY, gap_s, section_measures(), bucket_s=bucket_s))
     return c.filter(F.col("avg_mph") > F.col("limit_mph")).select(
         "section_id", "entry_time", "exit_time", *TRAJECTORY, "avg_mph"
     )

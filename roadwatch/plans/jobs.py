@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.operators.ingest import REPORT_LINE_COLUMNS, accepted, classify_lines, rejected
 from roadwatch.plans.accidents import accidents
@@ -67,17 +68,13 @@ def shared_layout(outputs: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in outputs.items():
         cols = set(df.columns)
-        if name == SPEED_FINES_FILE:
-            t1, t2 = F.col("time_s"), null_long
-        elif name == AVERAGE_SPEED_FINES_FILE:
-            t1, t2 = F.col("entry_time"), F.col("exit_time")
-        else:
-            t1, t2 = F.col("start_time"), F.col("end_time")
+        first = next(c for c in ("time_s", "entry_time", "start_time") if c in cols)
+        last = next((F.col(c) for c in ("exit_time", "end_time") if c in cols), null_long)
         parts.append(
             df.select(
                 F.lit(name).alias("output"),
-                t1.cast("bigint").alias("t1"),
-                t2.cast("bigint").alias("t2"),
+                F.col(first).cast("bigint").alias("t1"),
+                last.cast("bigint").alias("t2"),
                 "vid",
                 "xway",
                 (F.col("seg") if "seg" in cols else null_int).cast("int").alias("seg"),
@@ -215,17 +212,17 @@ def _oracles():
 DETECT_FROM_REPORT_TABLE_SQL, DETECT_FROM_REPORT_FILES_SQL = _oracles()
 
 
-def read_alerts_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+ALERT_COLUMNS = {
+    SPEED_FINES_FILE: "time_s bigint, vid string, xway string, seg int, dir int, spd int",
+    AVERAGE_SPEED_FINES_FILE: "entry_time bigint, exit_time bigint, vid string, xway string, dir int, avg_mph double",
+    ACCIDENTS_FILE: "start_time bigint, end_time bigint, vid string, xway string, seg int, dir int, pos int",
+}
+
+
+def read_alerts_csv(spark: SparkSession, folder: str, name: str, columns: str | None = None) -> DataFrame:
     """Read back one alert output written by a job (batch or streaming) with
-    its detector's typed columns. Ids never hold commas in parsed feeds."""
-    f = F.split(F.col("value"), ",", -1)
+    its typed columns. Ids never hold commas in parsed feeds."""
+    parts = F.split("value", ",", -1)
     lines = spark.read.option("recursiveFileLookup", "true").text(folder.rstrip("/") + "/" + name)
-    if name == SPEED_FINES_FILE:
-        cols = [("time_s", 0, "bigint"), ("vid", 1, None), ("xway", 2, None), ("seg", 3, "int"), ("dir", 4, "int"), ("spd", 5, "int")]
-    elif name == AVERAGE_SPEED_FINES_FILE:
-        cols = [("entry_time", 0, "bigint"), ("exit_time", 1, "bigint"), ("vid", 2, None), ("xway", 3, None), ("dir", 4, "int"), ("avg_mph", 5, "double")]
-    elif name == ACCIDENTS_FILE:
-        cols = [("start_time", 0, "bigint"), ("end_time", 1, "bigint"), ("vid", 2, None), ("xway", 3, None), ("seg", 4, "int"), ("dir", 5, "int"), ("pos", 6, "int")]
-    else:
-        raise ValueError(name)
-    return lines.select(*[(F.get(f, i).cast(t) if t else F.get(f, i)).alias(c) for c, i, t in cols])
+    fields = T.StructType.fromDDL(columns or ALERT_COLUMNS[name]).fields
+    return lines.select(*[F.get(parts, F.lit(i)).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])

@@ -54,20 +54,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def raw_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of every file under ``root`` (recursively) with split metadata."""
-    return (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_size").alias("_size"),
-            F.monotonically_increasing_id().alias("_id"),
-            "value",
-        )
-    )
+# What the text source tells about a line, in batch and in a stream.
+RAW_COLUMNS = (
+    "_metadata.file_path AS _path", "_metadata.file_block_start AS _block", "_metadata.file_size AS _size", "value"
+)
 
 
 def read_feed_lines(spark: SparkSession, root: str, strip_cr: bool = True) -> DataFrame:
@@ -78,7 +68,13 @@ def read_feed_lines(spark: SparkSession, root: str, strip_cr: bool = True) -> Da
     do for CRLF files; without it the line is kept byte for byte, as a strict
     parser of the feed format sees it.
     """
-    raw = raw_feed_lines(spark, root)
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return number_lines(spark, root, reader.text(root).selectExpr(*RAW_COLUMNS), strip_cr)
+
+
+def number_lines(spark: SparkSession, root: str, raw: DataFrame, strip_cr: bool) -> DataFrame:
+    """Lines as described above, from RAW_COLUMNS of whole files under ``root``."""
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_id").alias("_first"),
         F.count(F.lit(1)).alias("_n"),

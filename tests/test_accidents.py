@@ -101,17 +101,29 @@ def test_any_speed_frames_include_every_accident(reports):
     assert anys == [(0, 90), (30, 120)]
 
 
-@pytest.mark.parametrize("hot_rows", [1, 2, 1_000_000])
-def test_hot_buckets_cut_into_seconds_give_the_same_result(reports, hot_rows):
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 6])
+def test_frames_of_any_length_match_a_plain_search(reports, n):
     rows = stops([0, 0, 1, 1, 1, 2, 3, 3, 4, 40, 41, 42, 90, 91], pos=[5, 5, 5, 5, 6, 6, 6, 6, 6, 6, 6, 6, 6, 7])
-    rows += stops([1, 2, 3, 4, 5], vid="0", pos=9)
-    df = reports(rows)
-    base = sorted(tuple(r) for r in accidents(df, bucket_s=3600, hot_rows=10**9).collect())
-    got = sorted(tuple(r) for r in accidents(df, bucket_s=60, hot_rows=hot_rows).collect())
-    assert got == base and len(base) > 0
-    ep_base = sorted(tuple(r) for r in stop_episodes(df, bucket_s=3600, hot_rows=10**9).collect())
-    ep = sorted(tuple(r) for r in stop_episodes(df, bucket_s=60, hot_rows=hot_rows).collect())
-    assert ep == ep_base
-    fr_base = sorted(tuple(r) for r in stop_count_frames(df, bucket_s=3600, hot_rows=10**9).collect())
-    fr = sorted(tuple(r) for r in stop_count_frames(df, bucket_s=60, hot_rows=hot_rows).collect())
-    assert fr == fr_base
+    rows += stops([1, 2, 3, 4, 5], vid="0", pos=9) + stops([7] * 11, vid="0", pos=9)
+    wanted, runs = [], []
+    for vid in ("0", "3"):
+        own = sorted((t, p) for t, v, _, _, _, _, _, p in rows if v == vid)
+        wanted += [(own[i][0], own[i + n - 1][0], vid, own[i][1]) for i in range(len(own) - n + 1)
+                   if len({p for _, p in own[i : i + n]}) == 1]
+        begins = [i for i in range(len(own)) if i == 0 or own[i][1] != own[i - 1][1]] + [len(own)]
+        runs += [(vid, own[a][1], own[a][0], own[b - 1][0], b - a, b - a - n + 1) for a, b in zip(begins, begins[1:]) if b - a >= n]
+    for bucket_s in (3600, 60, 2, 1):
+        got = sorted((r.start_time, r.end_time, r.vid, r.pos) for r in accidents(reports(rows), n, bucket_s).collect())
+        assert got == sorted(wanted)
+        episodes = stop_episodes(reports(rows), n, bucket_s).collect()
+        assert sorted((r.vid, r.pos, r.start_time, r.end_time, r.n_reports, r.alerts) for r in episodes) == sorted(runs)
+        assert stop_count_frames(reports(rows), n, bucket_s).count() == len(rows)
+
+
+def test_ordinary_rows_are_shuffled_three_times_at_most(reports):
+    """Once to count copies, once into time buckets, and the edges of the buckets once more."""
+    df = accidents(reports(stops([0, 30, 60, 90])))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Join" not in plan and "ReusedExchange" in plan
+    assert plan.count("- Exchange ") <= 3
