@@ -138,22 +138,20 @@ def average_speed_fines(
     return c.filter(F.col("avg_mph") > F.lit(limit)).select(*AVERAGE_SPEED_FINE_COLUMNS)
 
 
-def sections_for_reports(reports: DataFrame, sections: DataFrame) -> DataFrame:
-    """Pair each report with every section it belongs to: same highway (a null
-    section highway means every highway) and a segment from start - 1 to end + 1.
-
-    The sections are listed by highway and segment, those of every highway by
-    segment alone, so both joins are plain equalities at any size.
-    """
+def section_lists(sections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sections that cover each segment, guards included: those of a highway by
+    (xway, seg), and those of every highway, which name none, by seg."""
     covered = sections.filter(F.col("start_seg") <= F.col("end_seg")).select(
-        F.col("xway").alias("_sxway"),
+        "xway",
         F.explode(F.sequence(F.col("start_seg") - 1, F.col("end_seg") + 1).cast("array<int>")).alias("seg"),
         F.struct("section_id", "start_seg", "end_seg", "limit_mph").alias("section"),
     )
-    own = covered.filter(F.col("_sxway").isNotNull()).groupBy(F.col("_sxway").alias("xway"), "seg").agg(
-        F.collect_list("section").alias("_own")
-    )
-    everywhere = covered.filter(F.col("_sxway").isNull()).groupBy("seg").agg(F.collect_list("section").alias("_all"))
+    own = covered.filter(F.col("xway").isNotNull()).groupBy("xway", "seg").agg(F.collect_list("section").alias("_own"))
+    return own, covered.filter(F.col("xway").isNull()).groupBy("seg").agg(F.collect_list("section").alias("_all"))
+
+
+def pair_with_sections(reports: DataFrame, own: DataFrame, everywhere: DataFrame) -> DataFrame:
+    """Each report once for every section it belongs to. Both joins are plain equalities at any size."""
     none = F.array().cast(own.schema["_own"].dataType)
     listed = F.concat(F.coalesce("_own", none), F.coalesce("_all", none))
     return reports.join(own, ["xway", "seg"], "left").join(everywhere, "seg", "left").select(
@@ -176,7 +174,7 @@ def section_control_fines(
     table, each with its own highway, bounds and limit. A section whose bounds
     are reversed gives nothing; overlapping sections may fine one crossing
     each. Columns: section_id, entry_time, exit_time, vid, xway, dir, avg_mph."""
-    paired = sections_for_reports(reports, sections)
+    paired = pair_with_sections(reports, *section_lists(sections))
     c = complete_crossings(gap_sessions(paired, ("section_id",) + TRAJECTORY, gap_s, section_measures(), bucket_s=bucket_s))
     return c.filter(F.col("avg_mph") > F.col("limit_mph")).select(
         "section_id", "entry_time", "exit_time", *TRAJECTORY, "avg_mph"

@@ -36,3 +36,11 @@ def reliable_copy(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return df.checkpoint(eager=True)
+
+
+def stored_copy(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint root and read back. Spark
+    knows the size of such a table and broadcasts it in joins if it is small."""
+    path = fresh_folder(df.sparkSession, "table") + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
