@@ -31,8 +31,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; a document left without words goes."""
-    # A cut may split a character; what is left of it is dropped.
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    # A cut may split a character; what is left of it is dropped. U+FFFD marks such
+    # places, so one that the text itself held is set aside as a code that no text uses.
+    held = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\ufdd0"))
+    text = F.translate(F.make_valid_utf8(held), "\ufdd0\ufffd", "\ufffd")
     cut = strip_repeats(docs).select("doc_id", text.alias("text"))
     rest = docs.drop("text", "n_chars").join(cut, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
     return rest.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(COLUMNS)
