@@ -198,8 +198,9 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
     keys = named.mapInArrow(_keys, "doc_id long, key long")
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("key")
-    wanted = keys.join(shared.hint("shuffle_hash"), "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # Each step is written down, which frees the shuffled keys before the next one starts.
+    shared = written_copy(keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("key"))
+    wanted = written_copy(keys.join(shared.hint("shuffle_hash"), "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
     found = written_copy(named.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
         _pieces, "doc_id long, key long, start long, piece binary").withColumn("mark", F.xxhash64("piece")))
     # Copies of a piece are counted before they travel, however many documents share it.
