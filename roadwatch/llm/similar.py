@@ -18,11 +18,12 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadwatch.llm.tables import written_copy
+from roadwatch.llm.tables import WrittenCopies
 from roadwatch.session import reliable_copy
 
 SHINGLE = 3
@@ -35,6 +36,9 @@ RUN = 64
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
+MARKS = pa.schema([
+    ("doc_id", pa.int64()), ("mark", pa.binary()), ("n_shingles", pa.int64()), ("least", pa.list_(pa.int64())),
+    ("head", pa.list_(pa.int64())), ("main", pa.int64()), ("need", pa.int64()), ("step", pa.int64())])
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -64,25 +68,6 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(out.view(np.int64))
 
 
-def document_marks(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """(doc_id, mark, n_shingles, least); equal sets have the same mark, near copies mostly one of two least hashes."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            marks, counts, least = [], [], []
-            for text in rows["text"]:
-                g = shingles(text.as_py(), size)
-                marks.append(hashlib.blake2b(g.tobytes(), digest_size=16).digest())
-                counts.append(len(g))
-                least.append([int(g[0]), int((g ^ OTHER_ORDER).min())] if len(g) else [])
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], pa.array(marks, pa.binary()), pa.array(counts, pa.int64()), pa.array(least, pa.list_(pa.int64()))],
-                ["doc_id", "mark", "n_shingles", "least"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        build, "doc_id long, mark binary, n_shingles long, least array<long>")
-
-
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents hold the shingles of each of COUNTERS slots; it sets the order of shingles."""
 
@@ -100,6 +85,34 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
+def document_marks(docs: DataFrame, size: int, percent: int, order: Broadcast) -> DataFrame:
+    """(doc_id, mark, n_shingles, least, head, main, need, step) for every row.
+
+    Equal sets have the same mark, near copies mostly one of two least hashes. The
+    head holds the rarest shingles: linked sets share one among the first `main` of
+    each and `need` among the whole heads. Their steps of size differ by one at most.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            out = []
+            for text in rows["text"]:
+                g = shingles(text.as_py(), size)
+                shared = -(-percent * len(g) // 100)
+                first = len(g) - shared + 1
+                # With m more shingles in both heads, linked sets share m + 1 of them at least.
+                head = g[np.lexsort((g, order.value[g % COUNTERS]))[: first + len(g) // 10]]
+                out.append((
+                    hashlib.blake2b(g.tobytes(), digest_size=16).digest(), len(g),
+                    [g[0], (g ^ OTHER_ORDER).min()] if len(g) else [], head, first, shared // 10 + 1,
+                    int(math.log(max(1, len(g))) / math.log(100.1 / percent))))
+            columns = list(zip(*out)) or [()] * len(MARKS.names[1:])
+            yield pa.RecordBatch.from_arrays(
+                [rows["doc_id"], *(pa.array(c, t) for c, t in zip(columns, MARKS.types[1:]))], schema=MARKS)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(build, from_arrow_schema(MARKS))
+
+
 def _enough(shared: int, a: int, b: int, percent: int) -> bool:
     return 100 * shared >= percent * (a + b - shared)
 
@@ -190,7 +203,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _meetings(heads: DataFrame) -> DataFrame:
-    """(doc_id, known, gram, i, j): sets that must be compared, about two times GROUP_SHINGLES in a group.
+    """(doc_id, known, meeting): sets that must be compared, about two times GROUP_SHINGLES in a meeting.
 
     Sets outside a shingle's largest component meet all others, block by block;
     those inside it need not meet each other.
@@ -206,7 +219,47 @@ def _meetings(heads: DataFrame) -> DataFrame:
     places = F.expr("""array_distinct(concat(
         transform(sequence(0L, others - 1), i -> struct(i as i, pmod(xxhash64(doc_id), blocks) as j)),
         if(known = top, array(), transform(sequence(0L, blocks - 1), j -> struct(pmod(xxhash64(doc_id, 1), others) as i, j as j)))))""")
-    return heads.join(groups, "gram").select("doc_id", "known", "gram", F.inline(places))
+    return heads.join(groups, "gram").select("doc_id", "known", "gram", F.inline(places)).select(
+        "doc_id", "known", F.xxhash64("gram", "i", "j").alias("meeting"))
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of each meeting, which may go on from one batch to the next."""
+    held: list[pa.RecordBatch] = []
+    for rows in batches:
+        meeting = rows["meeting"].to_numpy()
+        edges = np.flatnonzero(np.r_[True, meeting[1:] != meeting[:-1], True]) if len(meeting) else []
+        for low, high in zip(edges[:-1], edges[1:]):
+            if held and held[0]["meeting"][0].as_py() != meeting[low]:
+                yield held
+                held = []
+            held.append(rows.slice(low, high - low))
+    if held:
+        yield held
+
+
+def _links(meetings: DataFrame, texts: DataFrame, size: int, percent: int, order: Broadcast) -> DataFrame:
+    """(a, b): each set that has a link within a meeting, and one set of its component there.
+
+    Meetings stream through a task one after another; one holds few sets or, of very
+    long texts, a single pair.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _met(batches):
+            known = {i: k for part in group for i, k in zip(part["doc_id"].to_pylist(), part["known"].to_pylist())}
+            grams = {i: t for part in group for i, t in zip(part["doc_id"].to_pylist(), part["text"])}
+            if len(known) < 2:
+                continue
+            ids, sets = list(known), []
+            for i in ids:
+                g = shingles(grams[i].as_py(), size)
+                sets.append(tuple(g[np.lexsort((g, -order.value[g % COUNTERS]))].tolist()))
+            to = [ids[r] for r in SetTree(sets).components(percent, list(known.values()))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(to, pa.int64())], ["a", "b"])
+
+    return texts.join(meetings, "doc_id").select("meeting", "doc_id", "known", "text").repartition("meeting").sortWithinPartitions(
+        "meeting").mapInArrow(join, "a long, b long").filter("a <> b")
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -216,60 +269,38 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     member of the join, so exact copies cost nothing there. Rows that share a
     doc_id share a component.
     """
-    members = written_copy(document_marks(docs, size))
-    classes = members.filter("n_shingles > 0 and doc_id is not null").groupBy("mark").agg(
-        F.min(F.struct("doc_id", "n_shingles", "least")).alias("one")).select("mark", "one.*")
-    held = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
-    texts = docs.select("doc_id", "text")
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for k in range(0, len(rows), 200):
-                part = rows.slice(k, 200)
-                heads, main, steps, need = [np.zeros(0, np.int64)], [np.zeros(0, bool)], [], []
-                for text in part["text"]:
-                    g = shingles(text.as_py(), size)
-                    least = -(-percent * len(g) // 100)
-                    first = len(g) - least + 1
-                    # With m more shingles in both heads, linked sets share m + 1 of them at least.
-                    heads.append(g[np.lexsort((g, held.value[g % COUNTERS]))[: first + len(g) // 10]])
-                    main.append(np.arange(len(heads[-1])) < first)
-                    need.append(least // 10 + 1)
-                    steps.append(int(math.log(max(1, len(g))) / math.log(100.1 / percent)))
-                counts = [len(h) for h in heads[1:]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(heads)), pa.array(np.repeat(np.asarray(part["doc_id"], np.int64), counts)),
-                     pa.array(np.repeat(np.array(steps, np.int64), counts)), pa.array(np.concatenate(main)),
-                     pa.array(np.repeat(np.array(need, np.int64), counts))], ["gram", "doc_id", "step", "main", "need"])
-
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("doc_id")
-        grams = [shingles(t, size) for t in rows["text"]]
-        sets = [tuple(g[np.lexsort((g, -held.value[g % COUNTERS]))].tolist()) for g in grams]
-        ids = rows["doc_id"].tolist()
-        return pd.DataFrame({"a": ids, "b": [ids[r] for r in SetTree(sets).components(percent, rows["known"].tolist())]})
+    copies = WrittenCopies(docs.sparkSession)
+    order = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    members = copies.write("members", document_marks(docs, size, percent, order))
+    classes = copies.write("classes", members.filter("n_shingles > 0 and doc_id is not null").groupBy("mark").agg(
+        F.min(F.struct("doc_id", "n_shingles", "least", "head", "main", "need", "step")).alias("one")).select("mark", "one.*"))
 
     least = classes.select("doc_id", "n_shingles", F.explode("least").alias("gram"))
     crowds = least.groupBy("gram").agg(F.count("*").alias("n"), F.greatest(
         F.ceil(F.count("*") / CROWD_PART), F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts")).filter("n > 1")
-    parts = least.join(crowds, "gram").select(
-        "doc_id", F.col("doc_id").alias("known"), "gram", F.pmod(F.xxhash64("doc_id", "gram"), "parts").alias("part"))
-    near = written_copy(parts.join(texts, "doc_id").groupBy("gram", "part").applyInPandas(join, "a long, b long"))
+    # Meetings are written first: Spark then knows how many there are, and sends few to the texts rather than all texts to them.
+    parts = copies.write("parts", least.join(crowds, "gram").select("doc_id", F.col("doc_id").alias("known"), F.xxhash64(
+        "gram", F.pmod(F.xxhash64("doc_id", "gram"), "parts")).alias("meeting")))
+    near = copies.write("near", _links(parts, texts, size, percent, order))
     known = connected_components(near)
 
-    heads = written_copy(texts.join(classes.select("doc_id"), "doc_id", "left_semi").mapInArrow(
-        rarest, "gram long, doc_id long, step long, main boolean, need long"))
-    shared = heads.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("gram")
-    common = written_copy(heads.join(shared.hint("shuffle_hash"), "gram"))
-    able = common.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("need").alias("need")).filter("n >= need").select("doc_id")
+    heads = classes.select("doc_id", "main", F.posexplode("head").alias("place", "gram")).select(
+        "doc_id", "gram", (F.col("place") < F.col("main")).alias("main"))
+    shared = copies.write("shared", heads.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("gram"))
+    common = copies.write("common", heads.join(shared.hint("shuffle_hash"), "gram"))
+    copies.remove("shared")
+    sizes = classes.select("doc_id", "n_shingles", "need", "step")
+    able = common.groupBy("doc_id").agg(F.count("*").alias("n")).join(sizes, "doc_id").filter("n >= need").join(
+        known.select(F.col("id").alias("doc_id"), F.col("component").alias("known")), "doc_id", "left")
     # Linked sets differ by one step of size at most, so they meet in one of two.
-    sized = common.filter("main").join(able, "doc_id").select(
-        "doc_id", F.explode(F.array("step", F.col("step") + 1)).alias("step"), "gram").select(
-        "doc_id", F.xxhash64("gram", "step").alias("gram"))
-    sized = written_copy(sized.join(classes.select("doc_id", "n_shingles"), "doc_id").join(
-        known.select(F.col("id").alias("doc_id"), F.col("component").alias("known")), "doc_id", "left").select(
-        "gram", "doc_id", "n_shingles", F.coalesce("known", "doc_id").alias("known")))
-    links = written_copy(_meetings(sized).join(texts, "doc_id").groupBy("gram", "i", "j").applyInPandas(join, "a long, b long"))
+    sized = copies.write("sized", common.filter("main").join(able, "doc_id").select(
+        "doc_id", "n_shingles", F.coalesce("known", "doc_id").alias("known"), "gram", F.explode(F.array("step", F.col("step") + 1)).alias("step")).select(
+        "doc_id", "n_shingles", "known", F.xxhash64("gram", "step").alias("gram")))
+    copies.remove("common")
+    meetings = copies.write("meetings", _meetings(sized))
+    copies.remove("sized")
+    links = copies.write("links", _links(meetings, texts, size, percent, order))
     found = connected_components(links.union(known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     named = classes.join(found, F.col("doc_id") == F.col("id"), "left").select(
         "mark", F.coalesce("component", "doc_id").alias("component_id"))
