@@ -1,8 +1,9 @@
 """Link documents whose word sets are nearly alike, with a prefix-tree join.
 
 Sets of three-word shingles stand in one global order, rare ones first. Two sets
-with a Jaccard similarity of 0.9 share a shingle among the first tenth of each,
-so sets of about equal size are grouped by those. In each group the sets form a
+with a Jaccard similarity of 0.9 share a tenth of their shingles among the first
+fifth of each. Those are counted exactly, and sets of about equal size are grouped
+by the rarest ones that others hold too. In each group the sets form a
 tree, common shingles first: alike sets share a path, whose overlap with a set is
 worked out once, and a branch is left when what remains in it can't reach the bound.
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadwatch.llm.tables import WrittenCopies
@@ -38,7 +39,7 @@ _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 MARKS = pa.schema([
     ("doc_id", pa.int64()), ("mark", pa.binary()), ("n_shingles", pa.int64()), ("least", pa.list_(pa.int64())),
-    ("head", pa.list_(pa.int64())), ("main", pa.int64()), ("need", pa.int64()), ("step", pa.int64())])
+    ("head", pa.list_(pa.int64())), ("need", pa.int64()), ("step", pa.int64())])
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -86,11 +87,11 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def document_marks(docs: DataFrame, size: int, percent: int, order: Broadcast) -> DataFrame:
-    """(doc_id, mark, n_shingles, least, head, main, need, step) for every row.
+    """(doc_id, mark, n_shingles, least, head, need, step) for every row.
 
     Equal sets have the same mark, near copies mostly one of two least hashes. The
-    head holds the rarest shingles: linked sets share one among the first `main` of
-    each and `need` among the whole heads. Their steps of size differ by one at most.
+    head holds the rarest shingles: linked sets share `need` of those at least. Their
+    steps of size differ by one at most.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +105,7 @@ def document_marks(docs: DataFrame, size: int, percent: int, order: Broadcast) -
                 head = g[np.lexsort((g, order.value[g % COUNTERS]))[: first + len(g) // 10]]
                 out.append((
                     hashlib.blake2b(g.tobytes(), digest_size=16).digest(), len(g),
-                    [g[0], (g ^ OTHER_ORDER).min()] if len(g) else [], head, first, shared // 10 + 1,
+                    [g[0], (g ^ OTHER_ORDER).min()] if len(g) else [], head, shared // 10 + 1,
                     int(math.log(max(1, len(g))) / math.log(100.1 / percent))))
             columns = list(zip(*out)) or [()] * len(MARKS.names[1:])
             yield pa.RecordBatch.from_arrays(
@@ -274,7 +275,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     members = copies.write("members", document_marks(docs, size, percent, order))
     classes = copies.write("classes", members.filter("n_shingles > 0 and doc_id is not null").groupBy("mark").agg(
-        F.min(F.struct("doc_id", "n_shingles", "least", "head", "main", "need", "step")).alias("one")).select("mark", "one.*"))
+        F.min(F.struct("doc_id", "n_shingles", "least", "head", "need", "step")).alias("one")).select("mark", "one.*"))
 
     least = classes.select("doc_id", "n_shingles", F.explode("least").alias("gram"))
     crowds = least.groupBy("gram").agg(F.count("*").alias("n"), F.greatest(
@@ -285,19 +286,18 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     near = copies.write("near", _links(parts, texts, size, percent, order))
     known = connected_components(near)
 
-    heads = classes.select("doc_id", "main", F.posexplode("head").alias("place", "gram")).select(
-        "doc_id", "gram", (F.col("place") < F.col("main")).alias("main"))
-    shared = copies.write("shared", heads.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("gram"))
-    common = copies.write("common", heads.join(shared.hint("shuffle_hash"), "gram"))
-    copies.remove("shared")
-    sizes = classes.select("doc_id", "n_shingles", "need", "step")
-    able = common.groupBy("doc_id").agg(F.count("*").alias("n")).join(sizes, "doc_id").filter("n >= need").join(
+    heads = classes.select("doc_id", F.explode("head").alias("gram"))
+    shared = copies.write("shared", heads.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"))
+    # Of the `need` shingles that linked sets share in their heads, the rarest has need - 1 more common ones behind it in both.
+    places = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("gram"))
+    rare = heads.join(shared.hint("shuffle_hash"), "gram").withColumn("place", F.row_number().over(places)).join(
+        classes.select("doc_id", "n_shingles", "need", "step"), "doc_id").filter("place >= need").join(
         known.select(F.col("id").alias("doc_id"), F.col("component").alias("known")), "doc_id", "left")
     # Linked sets differ by one step of size at most, so they meet in one of two.
-    sized = copies.write("sized", common.filter("main").join(able, "doc_id").select(
+    sized = copies.write("sized", rare.select(
         "doc_id", "n_shingles", F.coalesce("known", "doc_id").alias("known"), "gram", F.explode(F.array("step", F.col("step") + 1)).alias("step")).select(
         "doc_id", "n_shingles", "known", F.xxhash64("gram", "step").alias("gram")))
-    copies.remove("common")
+    copies.remove("shared")
     meetings = copies.write("meetings", _meetings(sized))
     copies.remove("sized")
     links = copies.write("links", _links(meetings, texts, size, percent, order))
