@@ -1,12 +1,13 @@
 """Remove passages of 50 bytes or more that an earlier document already holds.
 
 Every 50-byte window is filed under the least hash of the 19-grams in it, its key.
-Windows next to each other mostly share their key and travel as one piece of text;
-equal windows have the same key. Keys that only one document holds are left out
-first, so text that is found nowhere else does not travel. The windows of all other
-pieces meet in buckets by key and are put in order by deep-shallow sorting: by
-their first bytes all at once, then each group with a long common prefix by a
-blind trie.
+Windows next to each other mostly share their key and make one piece of text;
+equal windows have the same key. Pieces are told apart by a hash first: one that an
+earlier document holds as a whole goes, and one whose key has no other piece stays.
+Only the rest travel as text, the first of each kind. Their windows meet in buckets by
+key and are put in order by deep-shallow sorting: by their first bytes all at once,
+then each group with a long common prefix by a blind trie. Keys with more than
+CROWD such pieces are compared window by window instead, over all tasks.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from roadwatch.llm.tables import written_copy
 
@@ -22,26 +23,33 @@ WINDOW = 50
 GRAM = 19
 SHALLOW = 16
 BUCKET_BYTES = 4 << 20
+CROWD = 50_000
+_FACTOR = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     h, size = _BYTE[data], 1
     for step in (1, 2, 4, 8, 3):
-        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15) + (h[step:] ^ (h[step:] >> np.uint64(29)))
+        h = h[:-step] * np.uint64(_FACTOR) + (h[step:] ^ (h[step:] >> np.uint64(29)))
         size += step
     return h ^ (h >> np.uint64(32))
 
 
-def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, first, last) of each run of windows that share their key; last is excluded."""
+def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(key, mark, first, last) of each run of windows that share their key; last is excluded, equal text has the same mark."""
     if len(data) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    least = _gram_hashes(np.frombuffer(data, np.uint8))
+        return (np.zeros(0, np.int64),) * 4
+    least = grams = _gram_hashes(np.frombuffer(data, np.uint8))
     for step in (1, 2, 4, 8, 16):
         least = np.minimum(least[:-step], least[step:])
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    return least[first].view(np.int64), first, np.r_[first[1:], len(least)]
+    last = np.r_[first[1:], len(least)]
+    # The grams from first to last as a polynomial: a difference of sums, shifted back to the start.
+    sums = np.r_[np.uint64(0), np.cumsum(grams * np.cumprod(np.full(len(grams), _FACTOR, np.uint64)))]
+    back = np.cumprod(np.full(len(grams), pow(_FACTOR, -1, 1 << 64), np.uint64))
+    mark = (sums[last + WINDOW - GRAM] - sums[first]) * back[first] + (last - first).astype(np.uint64)
+    return least[first].view(np.int64), mark.view(np.int64), first, last
 
 
 def blind_trie_groups(strings: list[bytes]) -> list[list[int]]:
@@ -116,54 +124,49 @@ def equal_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(windows), np.concatenate(groups)
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, key): each key of a document once."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, key, mark, start, n) for each piece of n windows."""
     for rows in batches:
         for k in range(0, len(rows), 200):
             part = rows.slice(k, 200)
-            own = [np.unique(runs((t or "").encode())[0]) for t in part["text"].to_pylist()]
-            ids = np.repeat(np.asarray(part["doc_id"], np.int64), [len(x) for x in own])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(own))], ["doc_id", "key"])
+            own = [runs(t.encode()) for t in part["text"].to_pylist()]
+            ids = np.repeat(np.asarray(part["doc_id"], np.int64), [len(x[0]) for x in own])
+            key, mark, first, last = (np.concatenate(x) for x in zip(*own))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, key, mark, first, last - first)], ["doc_id", "key", "mark", "start", "n"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, key, start, piece) for the keys that come with each text."""
+    """(doc_id, key, crowded, start, piece) for the places that come with each text."""
     for rows in batches:
         for k in range(0, len(rows), 200):
             part = rows.slice(k, 200)
-            ids, found, starts, texts = [], [], [], []
-            for doc_id, text, wanted in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), part["keys"]):
-                data = (text or "").encode()
-                key, first, last = runs(data)
-                own = np.isin(key, wanted.values.to_numpy())
-                first, last = first[own], last[own]
-                ids.append(np.full(len(first), doc_id))
-                found.append(key[own])
-                starts.append(first)
-                texts += [data[a : b - 1 + WINDOW] for a, b in zip(first.tolist(), last.tolist())]
+            places = part["places"].flatten()
+            start, n = places.field("start"), places.field("n")
+            counts = [len(x) for x in part["places"]]
+            data = [t.encode() for t in part["text"].to_pylist()]
+            texts = [data[i][a : a + m - 1 + WINDOW] for i, a, m in zip(np.repeat(range(len(data)), counts).tolist(), start.to_pylist(), n.to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in (ids, found, starts)] + [pa.array(texts, pa.binary())],
-                ["doc_id", "key", "start", "piece"])
+                [pa.array(np.repeat(np.asarray(part["doc_id"], np.int64), counts)), places.field("key"), places.field("crowded"), start,
+                 pa.array(texts, pa.binary())], ["doc_id", "key", "crowded", "start", "piece"])
 
 
-def _owners(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each piece, runs of windows with the smallest doc_id that holds them."""
-    texts, first, last = rows["piece"].tolist(), rows["first"].to_numpy(), rows["last"].to_numpy()
+def _earlier(rows: pd.DataFrame) -> pd.DataFrame:
+    """(doc_id, low, high): the runs of windows that a smaller doc_id holds too."""
+    texts, ids, start = rows["piece"].tolist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy()
     counts = np.array([len(t) for t in texts]) - WINDOW + 1
     text = np.repeat(np.arange(len(texts)), counts)
-    owner = first[text]
+    gone = np.zeros(len(text), bool)
     window, group = equal_windows(texts)
     if len(window):
         edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        least = np.minimum.reduceat(owner[window], edges)
-        owner[window] = np.repeat(least, np.diff(np.r_[edges, len(window)]))
-    low = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (owner[1:] != owner[:-1])])
-    high = np.r_[low[1:], len(text)]
-    used = owner[low] < last[text[low]]
-    low, high = low[used], high[used]
+        least = np.minimum.reduceat(ids[text[window]], edges)
+        gone[window] = np.repeat(least, np.diff(np.r_[edges, len(window)])) < ids[text[window]]
+    new = np.r_[True, text[1:] != text[:-1]]
+    low = np.flatnonzero(gone & (new | ~np.r_[False, gone[:-1]]))
+    high = np.flatnonzero(gone & (np.r_[new[1:], True] | ~np.r_[gone[1:], False]))
     own, before = text[low], np.cumsum(counts) - counts
-    return pd.DataFrame({"key": rows["key"].to_numpy()[own], "mark": rows["mark"].to_numpy()[own], "low": low - before[own],
-                         "high": high - before[own] - 1 + WINDOW, "owner": owner[low]})
+    shift = start[own] - before[own]
+    return pd.DataFrame({"doc_id": ids[own], "low": low + shift, "high": high + shift + WINDOW})
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,20 +200,27 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
-    keys = named.mapInArrow(_keys, "doc_id long, key long")
-    # Each step is written down, which frees the shuffled keys before the next one starts.
-    shared = written_copy(keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("key"))
-    wanted = written_copy(keys.join(shared.hint("shuffle_hash"), "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    found = written_copy(named.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
-        _pieces, "doc_id long, key long, start long, piece binary").withColumn("mark", F.xxhash64("piece")))
-    # Copies of a piece are counted before they travel, however many documents share it.
-    unique = found.groupBy("key", "mark", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    size = found.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    owners = unique.groupBy(F.pmod(F.xxhash64("key"), F.lit(size // BUCKET_BYTES + 1))).applyInPandas(
-        _owners, "key long, mark long, low long, high long, owner long")
-    cuts = found.select("doc_id", "key", "mark", "start").join(owners, ["key", "mark"]).filter("owner < doc_id")
-    cuts = cuts.groupBy("doc_id").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("cuts"))
+    key, kind = Window.partitionBy("key"), Window.partitionBy("key", "mark")
+    met = named.mapInArrow(_runs, "doc_id long, key long, mark long, start long, n long").withColumns({
+        "earliest": F.min("doc_id").over(key), "latest": F.max("doc_id").over(key),
+        "mixed": F.min("mark").over(key) < F.max("mark").over(key)}).filter("earliest < latest")
+    met = met.withColumn("copy", F.min("doc_id").over(kind) < F.col("doc_id")).filter("copy or mixed").withColumn(
+        "crowded", F.count_if(~F.col("copy")).over(key) > CROWD)
+    # Each step is written down, which frees the shuffled rows before the next one starts.
+    found = written_copy(met.select("doc_id", "start", "n", "copy", F.when(~F.col("copy"), F.col("key")).alias("key"), "crowded"))
+    places = found.filter("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("key", "crowded", "start", "n")).alias("places"))
+    pieces = written_copy(named.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        _pieces, "doc_id long, key long, crowded boolean, start long, piece binary"))
+    size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    compared = pieces.filter("not crowded").groupBy(F.pmod(F.xxhash64("key"), F.lit(size // BUCKET_BYTES + 1))).applyInPandas(
+        _earlier, "doc_id long, low long, high long")
+    single = pieces.filter("crowded").select("doc_id", "start", "piece", F.explode(F.expr(
+        f"sequence(0, octet_length(piece) - {WINDOW})")).alias("k")).select(
+        "doc_id", (F.col("start") + F.col("k")).alias("low"), F.expr(f"substring(piece, k + 1, {WINDOW})").alias("window"))
+    single = single.withColumn("first", F.min("doc_id").over(Window.partitionBy("window"))).filter("first < doc_id").select(
+        "doc_id", "low", (F.col("low") + WINDOW).alias("high"))
+    copies = found.filter("copy").select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("n") - 1 + WINDOW).alias("high"))
+    cuts = written_copy(copies.union(compared).union(single).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("cuts")))
     return texts.join(cuts, "doc_id", "left").select(
         "doc_id", "text", F.col("cuts.low").alias("lows"), F.col("cuts.high").alias("highs")).mapInArrow(
         _strip, "doc_id long, kept binary, n_removed long, n_spans long")

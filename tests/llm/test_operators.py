@@ -19,7 +19,9 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, kept string, slot int")
 
 
-def test_repeated_bytes_match_brute_force(docs):
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 0])
+def test_repeated_bytes_match_brute_force(docs, monkeypatch, crowd):
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
     got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in suffixes.strip_repeats(docs).collect()}
     seen: set[bytes] = set()
     for i, text in enumerate(TEXTS):
@@ -31,6 +33,14 @@ def test_repeated_bytes_match_brute_force(docs):
         assert got[i] == (bytes(b for k, b in enumerate(data) if k not in gone), len(gone), runs)
 
 
+def test_only_first_differing_pieces_travel_as_text(spark, monkeypatch):
+    copies = [BASE + f" tail{i % 2}" for i in range(40)]
+    sent = []
+    monkeypatch.setattr(suffixes, "written_copy", lambda df: sent.append(df.localCheckpoint()) or sent[-1])
+    suffixes.strip_repeats(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string"))
+    assert {r.doc_id for r in next(t for t in sent if "piece" in t.columns).collect()} <= {0, 1}
+
+
 def test_similar_documents_match_brute_force(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_documents(docs).collect()}
     assert got[0] == (0, 0) and got[1] == (0, 1) and got[8] == (0, 8) and got[2] == (1, 2)
