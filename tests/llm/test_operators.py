@@ -158,6 +158,17 @@ def test_exact_copies_repeat_wholly(spark):
     assert all(r.n_bytes >= chunks.LEAST_BYTES for r in got if r.doc_id % len(texts))
 
 
+def test_repeated_chunks_are_removed(docs):
+    seen, got = set(), {r.doc_id: r for r in chunks.strip_chunks(docs).collect()}
+    for i, text in enumerate(TEXTS):
+        data, start, kept = (text or "").encode(), 0, b""
+        for end in chunks.chunk_ends(data) if data else []:
+            kept += b"" if data[start:end] in seen else data[start:end]
+            seen.add(data[start:end])
+            start = end
+        assert (bytes(got[i].kept), got[i].n_bytes, got[i].n_removed) == (kept, len(data), len(data) - len(kept))
+
+
 def test_notice_with_a_changed_word():
     wanted = {"MIT": ["released", "under", "the", "mit", "license"]}
     assert licenses.find_notices("It is released under an MIT license.", wanted)[0]["coverage"] == 0.8
