@@ -169,6 +169,11 @@ def test_repeated_chunks_are_removed(docs):
         assert (bytes(got[i].kept), got[i].n_bytes, got[i].n_removed) == (kept, len(data), len(data) - len(kept))
 
 
+def test_all_good_labels_are_trusted(spark):
+    ids = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    assert quality.trusted_documents(ids, ids.withColumn("quality", F.lit(1))).count() == 25_000
+
+
 def test_notice_with_a_changed_word():
     wanted = {"MIT": ["released", "under", "the", "mit", "license"]}
     assert licenses.find_notices("It is released under an MIT license.", wanted)[0]["coverage"] == 0.8
