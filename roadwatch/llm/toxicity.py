@@ -11,16 +11,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadwatch.llm.tables import written_copy
+
 # Letters that a sign may stand for.
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-LABELLED_ROWS = 20000  # labelled documents to learn words from, chosen by a hash of their id
-SAMPLE_ROWS = 2000  # of these, the ones that teach how plain words are spelt
 SLICE_ROWS = 500
 LEAST_DOCS = 4
 LEAST_WEIGHT = 3.0
@@ -30,6 +30,18 @@ _ODD = re.compile(r"(?<!\S)(?:(?=\S*[^\W\d_])\S*[013457@$!|+]\S*|\S*(\w)\1\1\S*)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def letter_pairs(texts: Iterable[str | None]) -> Counter:
+    """How often each two characters follow each other in words; a space stands before and after a word."""
+    words: Counter = Counter()
+    for text in texts:
+        words.update(_WORD.findall((text or "").lower()))
+    pairs: Counter = Counter()
+    for word, n in words.items():
+        for pair in map("".join, zip(f" {word}", f"{word} ")):
+            pairs[pair] += n
+    return pairs
+
+
 class Restorer:
     """Viterbi decoding under a character-pair model."""
 
@@ -39,10 +51,7 @@ class Restorer:
 
     @classmethod
     def learn(cls, texts: list[str]) -> "Restorer":
-        counts: Counter = Counter()
-        for text in texts:
-            for word in _WORD.findall((text or "").lower()):
-                counts.update(map("".join, zip(f" {word}", f"{word} ")))
+        counts = letter_pairs(texts)
         first: Counter = Counter()
         for pair, n in counts.items():
             first[pair[0]] += n
@@ -82,30 +91,42 @@ def features(text: str | None, restorer: Restorer) -> set[str]:
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score) for every row of docs, learning from labels (doc_id, toxic).
 
-    Null and empty texts get the score of a text without any telling word. Words are
-    learnt from LABELLED_ROWS labelled documents at most, found by their ids where they
-    lie; the character model reads SAMPLE_ROWS of them. Time grows with the length of a
+    Null and empty texts get the score of a text without any telling word. Spelling and
+    words are learnt from all labelled documents. Time grows with the length of a
     text. Other columns are left out, repeated rows are scored alike.
     """
-    chosen = labels.filter("toxic is not null").select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-    texts, known = docs.select("doc_id", "text"), chosen.limit(LABELLED_ROWS)
-    known = texts.join(F.broadcast(known), "doc_id")
-    sample = texts.join(F.broadcast(chosen.limit(SAMPLE_ROWS)), "doc_id").select("text").collect()
-    restorer_pairs = Restorer.learn([r.text for r in sample]).pairs
+    chosen = labels.filter("toxic is not null").select("doc_id", "toxic").distinct()
+    texts = docs.select("doc_id", "text")
+    known = texts.join(chosen, "doc_id")
+
+    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            pairs = letter_pairs(rows["text"])
+            yield pd.DataFrame({"pair": pd.Series(list(pairs), dtype=object), "n": pd.Series(list(pairs.values()), dtype="int64")})
+
+    # Written down, which frees the shuffled texts before the next step starts.
+    pairs = written_copy(texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInPandas(
+        count_pairs, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n")))
+    first = F.substring("pair", 1, 1).alias("first")
+    # Only pairs with a letter that a sign may stand for can tell two readings of a word apart.
+    telling = pairs.select("pair", "n", first).join(pairs.groupBy(first).agg(F.sum("n").alias("whole")), "first").filter(
+        F.col("pair").rlike(f"[{''.join(SIGNS.values())}]"))
+    restorer_pairs = {r.pair: r.p for r in telling.select("pair", F.log((F.col("n") + 0.1) / (F.col("whole") + 10)).alias("p")).collect()}
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(restorer_pairs)
         for rows in batches:
             for k in range(0, len(rows), SLICE_ROWS):
                 part = rows[k : k + SLICE_ROWS]
-                found = [(word, int(toxic)) for text, toxic in zip(part["text"], part["toxic"]) for word in features(text, restorer)]
-                yield pd.DataFrame({"word": pd.Series([w for w, _ in found], dtype=object), "toxic": pd.Series([t for _, t in found], dtype="int32")})
+                found = Counter((word, int(toxic)) for text, toxic in zip(part["text"], part["toxic"]) for word in features(text, restorer))
+                yield pd.DataFrame({"word": pd.Series([w for w, _ in found], dtype=object), "toxic": pd.Series([t for _, t in found], dtype="int32"),
+                                    "n": pd.Series(list(found.values()), dtype="int64")})
 
     totals = known.agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).first()
     odds = F.log((F.col("bad") + 0.5) / (totals.bad + 1)) - F.log((F.col("good") + 0.5) / (totals.good + 1))
-    lexicon = known.select("text", "toxic").mapInPandas(spell, "word string, toxic int").groupBy("word").agg(
-        F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
-    lexicon = lexicon.filter(F.col("bad") >= LEAST_DOCS).withColumn("weight", odds).filter(F.col("weight") >= LEAST_WEIGHT)
+    lexicon = known.select("text", "toxic").mapInPandas(spell, "word string, toxic int, n long").groupBy("word").agg(
+        *[F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).alias(name) for k, name in ((1, "bad"), (0, "good"))])
+    lexicon = written_copy(lexicon).filter(F.col("bad") >= LEAST_DOCS).withColumn("weight", odds).filter(F.col("weight") >= LEAST_WEIGHT)
     weights = {r.word: r.weight for r in lexicon.collect()}
     start = math.log((totals.bad + 1) / (totals.good + 1)) - 2
 

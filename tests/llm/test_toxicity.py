@@ -14,6 +14,14 @@ def test_labelled_texts_may_be_empty(spark):
     assert got[0] == got[1] == got[2] and got[19] > got[20]
 
 
+def test_every_labelled_document_teaches(spark):
+    # One telling word stands in four texts only, among more than 20,000 labelled ones.
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 10000 = 5, 'you zorgle', 'a fine day') AS text", "int(id % 10000 = 5) AS toxic")
+    docs = rows.select("doc_id", "text")
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, rows.select("doc_id", "toxic")).filter("doc_id IN (1, 5, 10005)").collect()}
+    assert got[5] == got[10005] > got[1]
+
+
 def test_time_grows_with_the_length_of_a_text():
     restorer = toxicity.Restorer.learn(["some plain words"])
     start = time.time()
