@@ -1,11 +1,10 @@
-"""Link documents whose word sets are nearly alike, with a prefix-tree join.
+"""Link documents whose word sets are nearly alike, with a prefix join.
 
 Sets of three-word shingles stand in one global order, rare ones first. Two sets
 with a Jaccard similarity of 0.9 share a tenth of their shingles among the first
 fifth of each. Those are counted exactly, and sets of about equal size are grouped
-by the rarest ones that others hold too. In each group the sets form a
-tree, common shingles first: alike sets share a path, whose overlap with a set is
-worked out once, and a branch is left when what remains in it can't reach the bound.
+by the rarest ones that others hold too. In each group a set is compared with all
+those not yet connected to it at once.
 
 Most links lie within crowds of near copies. A first join over groups with the same
 least hash, cut into parts of CROWD_PART sets, connects those; the second join then
@@ -16,7 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,40 +33,73 @@ COUNTERS = 1 << 18
 OTHER_ORDER = 0x5DEECE66D1234567
 CROWD_PART = 64
 GROUP_SHINGLES = 300_000
-RUN = 64
+SLICE_BYTES = 1 << 16
+LINK_ROWS = 10_000
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
-_IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
+_BYTE[[*range(9, 14), 32]] = 0  # between words
+_PLACE = 0x9E3779B97F4A7C15
+_BACK = pow(_PLACE, -1, 1 << 64)
 MARKS = pa.schema([
     ("doc_id", pa.int64()), ("mark", pa.binary()), ("n_shingles", pa.int64()), ("least", pa.list_(pa.int64())),
     ("head", pa.list_(pa.int64())), ("need", pa.int64()), ("step", pa.int64())])
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, upper and lower case A-Z alike."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
-    inside = _IN_WORD[data]
-    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
-    lengths = edges[1::2] - edges[::2]
-    if not len(lengths):
-        return np.zeros(0, np.uint64)
-    powers = np.cumprod(np.full(lengths.max(), 0x9E3779B97F4A7C13, np.uint64))
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(inside.sum()) - np.repeat(first, lengths)
-    return np.add.reduceat(_BYTE[data[inside]] * powers[place], first)
-
-
-def shingles(text: str | None, size: int) -> np.ndarray:
-    """Distinct 64-bit hashes of a text's word shingles; fewer words than `size` make one."""
-    own = word_hashes(text)
-    if not len(own):
-        return np.zeros(0, np.int64)
-    count = max(1, len(own) - size + 1)
-    out = np.full(count, min(size, len(own)), np.uint64)
-    for k in range(min(size, len(own))):
-        out = (out ^ own[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return np.unique(out.view(np.int64))
+def _powers(base: int, n: int) -> np.ndarray:
+    if n > 2 * SLICE_BYTES:
+        return np.cumprod(np.full(n, base, np.uint64))
+    return _slice_powers(base)[:n]
+
+
+@cache
+def _slice_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(2 * SLICE_BYTES, base, np.uint64))
+
+
+def _shingle_slice(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
+    """Shingles of each text; words are told apart by a hash that takes upper and lower case A-Z alike."""
+    data = np.frombuffer(b"\n".join(texts), np.uint8)
+    letters = _BYTE[data]
+    inside = letters != 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        yield from (np.zeros(0, np.int64) for _ in texts)
+        return
+    # A word's hash weighs its letters by their place in the slice, then takes the word's own place out again.
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(letters * _powers(_PLACE, len(data)))])
+    words = np.diff(sums[starts], append=sums[-1]) * _powers(_BACK, len(data))[starts]
+
+    def joined(own: np.ndarray, n: int) -> np.ndarray:
+        count = len(own) - n + 1
+        out = np.full(count, n, np.uint64)
+        for k in range(n):
+            out = (out ^ own[k : k + count]) * np.uint64(_PLACE)
+            out ^= out >> np.uint64(29)
+        return out.view(np.int64)
+
+    whole = joined(words, size) if len(words) >= size else None
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])).tolist()
+    for low, high in zip([0, *ends], ends):
+        if high - low >= size:
+            own = np.sort(whole[low : high - size + 1])
+            new = np.ones(len(own), bool)
+            np.not_equal(own[1:], own[:-1], out=new[1:])
+            yield own[new]
+        else:
+            yield joined(words[low:high], high - low) if high > low else np.zeros(0, np.int64)
+
+
+def shingle_sets(texts: Iterable[str | None], size: int) -> Iterator[np.ndarray]:
+    """Distinct 64-bit hashes of each text's word shingles, sorted; fewer words than `size` make one."""
+    held, length = [], 0
+    for text in texts:
+        held.append((text or "").encode())
+        length += len(held[-1])
+        if length >= SLICE_BYTES:
+            yield from _shingle_slice(held, size)
+            held, length = [], 0
+    if held:
+        yield from _shingle_slice(held, size)
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -75,8 +108,8 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for rows in batches:
-            for text in rows["text"]:
-                np.add.at(total, shingles(text.as_py(), size) % COUNTERS, 1)
+            for g in shingle_sets((t.as_py() for t in rows["text"]), size):
+                np.add.at(total, g & (COUNTERS - 1), 1)
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
 
@@ -97,8 +130,7 @@ def document_marks(docs: DataFrame, size: int, percent: int, order: Broadcast) -
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             out = []
-            for text in rows["text"]:
-                g = shingles(text.as_py(), size)
+            for g in shingle_sets((t.as_py() for t in rows["text"]), size):
                 shared = -(-percent * len(g) // 100)
                 first = len(g) - shared + 1
                 # With m more shingles in both heads, linked sets share m + 1 of them at least.
@@ -114,72 +146,38 @@ def document_marks(docs: DataFrame, size: int, percent: int, order: Broadcast) -
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(build, from_arrow_schema(MARKS))
 
 
-def _enough(shared: int, a: int, b: int, percent: int) -> bool:
-    return 100 * shared >= percent * (a + b - shared)
-
-
-class SetTree:
-    """Sets as paths; a node holds a run of up to RUN shingles that all sets below it share."""
-
-    def __init__(self, sets: list[tuple[int, ...]]):
-        self.order = sorted(range(len(sets)), key=sets.__getitem__)
-        self.sets = [sets[i] for i in self.order]
-        self.root = self._node(list(range(len(sets))), 0)
-
-    def _node(self, members: list[int], depth: int) -> list:
-        root: list = []
-        waiting = [(root, members, depth)]
-        while waiting:
-            node, own, start = waiting.pop()
-            first, last = self.sets[own[0]], self.sets[own[-1]]
-            end = start
-            while end < min(len(first), len(last), start + RUN) and first[end] == last[end]:
-                end += 1
-            children: dict[int, list[int]] = {}
-            for i in own:
-                if len(self.sets[i]) > end:
-                    children.setdefault(self.sets[i][end], []).append(i)
-            below: list[list] = [[] for _ in children]
-            node += [frozenset(first[start:end]), end, [i for i in own if len(self.sets[i]) == end],
-                     max(len(self.sets[i]) for i in own), own, below]
-            waiting += [(b, m, end) for b, m in zip(below, children.values())]
-        return root
-
-    def components(self, percent: int, known: list[int]) -> list[int]:
-        """The component of each set, given labels of known ones; connected pairs aren't compared again."""
-        first: dict[int, int] = {}
-        parent = [first.setdefault(known[k], i) for i, k in enumerate(self.order)]
-
-        def find(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = parent[parent[i]]
-                i = parent[i]
-            return i
-
-        for i, path in enumerate(self.sets):
-            own, n = set(path), len(path)
-            waiting = [(self.root, 0)]
-            while waiting:
-                node, shared = waiting.pop()
-                run, end, ends, longest, members, below = node
-                if members[0] >= i:
-                    continue  # those sets look back at this one
-                mine = find(i)
-                if all(find(j) == mine for j in members):
-                    node[4] = members[:1]  # they stay connected, so one speaks for all
-                    continue
-                shared += len(run & own)
-                best = min(longest, n - shared + end)  # the length that could overlap most, for its size
-                if not _enough(shared + best - end, n, best, percent):
-                    continue
-                for j in ends:
-                    if _enough(shared, n, len(self.sets[j]), percent):
-                        parent[find(j)] = find(i)
-                waiting += [(b, shared) for b in below]
-        out = [0] * len(self.sets)
-        for i, k in enumerate(self.order):
-            out[k] = self.order[find(i)]
-        return out
+def connected_sets(sets: list[np.ndarray], known: list[int], percent: int) -> list[int]:
+    """The component of each set, as the place of one of its members; sets with the same `known` label are connected.
+
+    A set is compared with those that its component hasn't reached yet, all at once, so
+    a crowd of near copies takes hardly more than one comparison each.
+    """
+    sizes = np.array([len(s) for s in sets])
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    labels = np.unique(known, return_inverse=True)[1]
+    own = np.zeros(len(values), np.int32)
+    component = np.full(len(sets), -1)
+    left, held = np.arange(len(sets)), places  # sets not reached yet, and their shingles
+    while len(left):
+        first, reached = left[0], labels[left] == labels[left[0]]
+        waiting: list[int] = []
+        while True:
+            if reached.any():
+                waiting += left[reached].tolist()
+                component[left[reached]] = first
+                held = held[np.repeat(~reached, sizes[left])]
+                left = left[~reached]
+            if not waiting or not len(left):
+                break
+            i = waiting.pop()
+            mine = places[starts[i] : starts[i] + sizes[i]]
+            own[mine] = 1
+            shared = np.add.reduceat(own[held], np.cumsum(sizes[left]) - sizes[left])
+            own[mine] = 0
+            linked = 100 * shared >= percent * (sizes[left] + sizes[i] - shared)
+            reached = np.isin(labels[left], labels[left[linked]]) if linked.any() else linked
+    return component.tolist()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -239,7 +237,7 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
         yield held
 
 
-def _links(meetings: DataFrame, texts: DataFrame, size: int, percent: int, order: Broadcast) -> DataFrame:
+def _links(meetings: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b): each set that has a link within a meeting, and one set of its component there.
 
     Meetings stream through a task one after another; one holds few sets or, of very
@@ -247,20 +245,26 @@ def _links(meetings: DataFrame, texts: DataFrame, size: int, percent: int, order
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a: list[int] = []
+        b: list[int] = []
         for group in _met(batches):
             known = {i: k for part in group for i, k in zip(part["doc_id"].to_pylist(), part["known"].to_pylist())}
-            grams = {i: t for part in group for i, t in zip(part["doc_id"].to_pylist(), part["text"])}
+            own = {i: t for part in group for i, t in zip(part["doc_id"].to_pylist(), part["text"])}
             if len(known) < 2:
                 continue
-            ids, sets = list(known), []
-            for i in ids:
-                g = shingles(grams[i].as_py(), size)
-                sets.append(tuple(g[np.lexsort((g, -order.value[g % COUNTERS]))].tolist()))
-            to = [ids[r] for r in SetTree(sets).components(percent, list(known.values()))]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(to, pa.int64())], ["a", "b"])
+            ids = list(known)
+            sets = list(shingle_sets((own[i].as_py() for i in ids), size))
+            for i, r in zip(ids, connected_sets(sets, list(known.values()), percent)):
+                if i != ids[r]:
+                    a.append(i), b.append(ids[r])
+            if len(a) >= LINK_ROWS:
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                a, b = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return texts.join(meetings, "doc_id").select("meeting", "doc_id", "known", "text").repartition("meeting").sortWithinPartitions(
-        "meeting").mapInArrow(join, "a long, b long").filter("a <> b")
+    # Merged at any size: what moves then grows with the input, and no task holds a table whole.
+    return texts.join(meetings.hint("merge"), "doc_id").select("meeting", "doc_id", "known", "text").repartition("meeting").sortWithinPartitions(
+        "meeting").mapInArrow(join, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -280,10 +284,9 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     least = classes.select("doc_id", "n_shingles", F.explode("least").alias("gram"))
     crowds = least.groupBy("gram").agg(F.count("*").alias("n"), F.greatest(
         F.ceil(F.count("*") / CROWD_PART), F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts")).filter("n > 1")
-    # Meetings are written first: Spark then knows how many there are, and sends few to the texts rather than all texts to them.
     parts = copies.write("parts", least.join(crowds, "gram").select("doc_id", F.col("doc_id").alias("known"), F.xxhash64(
         "gram", F.pmod(F.xxhash64("doc_id", "gram"), "parts")).alias("meeting")))
-    near = copies.write("near", _links(parts, texts, size, percent, order))
+    near = copies.write("near", _links(parts, texts, size, percent))
     known = connected_components(near)
 
     heads = classes.select("doc_id", F.explode("head").alias("gram"))
@@ -300,7 +303,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     copies.remove("shared")
     meetings = copies.write("meetings", _meetings(sized))
     copies.remove("sized")
-    links = copies.write("links", _links(meetings, texts, size, percent, order))
+    links = copies.write("links", _links(meetings, texts, size, percent))
     found = connected_components(links.union(known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     named = classes.join(found, F.col("doc_id") == F.col("id"), "left").select(
         "mark", F.coalesce("component", "doc_id").alias("component_id"))
