@@ -95,7 +95,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     words are learnt from all labelled documents. Time grows with the length of a
     text. Other columns are left out, repeated rows are scored alike.
     """
-    chosen = labels.filter("toxic is not null").select("doc_id", "toxic").distinct()
+    # Merged at any size: what moves then grows with the input, and no task holds all labels.
+    chosen = labels.filter("toxic is not null").select("doc_id", "toxic").distinct().hint("merge")
     texts = docs.select("doc_id", "text")
     known = texts.join(chosen, "doc_id")
 
@@ -105,7 +106,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pd.DataFrame({"pair": pd.Series(list(pairs), dtype=object), "n": pd.Series(list(pairs.values()), dtype="int64")})
 
     # Written down, which frees the shuffled texts before the next step starts.
-    pairs = written_copy(texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInPandas(
+    pairs = written_copy(texts.join(chosen.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("text").mapInPandas(
         count_pairs, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     first = F.substring("pair", 1, 1).alias("first")
     # Only pairs with a letter that a sign may stand for can tell two readings of a word apart.

@@ -28,3 +28,16 @@ def test_time_grows_with_the_length_of_a_text():
     for text in ("漢" * 500_000, "b" * 500_000 + "1", "a1" * 50_000):
         toxicity.features(text, restorer)
     assert time.time() - start < 30
+
+
+def test_labels_meet_texts_by_merging_at_any_size(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(toxicity, "written_copy", noted)
+    docs = spark.createDataFrame([(1, "you idiot"), (2, "a fine day")], "doc_id long, text string")
+    toxicity.toxicity_scores(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int"))
+    assert len(plans) == 2 and all("SortMergeJoin" in p and "BroadcastHashJoin" not in p for p in plans)
