@@ -35,8 +35,9 @@ def report_domain_check(reports: DataFrame) -> DataFrame:
 
     Always nine rows (rule, violations). Eight rules are counted in one
     aggregate pass; repeated rows are rows minus distinct rows, with nulls
-    comparing equal, from an aggregate over all columns that combines on the
-    map side first. Nothing is changed or dropped.
+    comparing equal. Rows are dealt out by all their columns before they are
+    grouped: few are equal, and a scan that grouped them first would hold
+    nearly all it reads. Nothing is changed or dropped.
     """
     spd, lane, seg, pos = F.col("spd"), F.col("lane"), F.col("seg"), F.col("pos")
     counts = reports.agg(
@@ -54,7 +55,7 @@ def report_domain_check(reports: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in DOMAIN_RULES[:-1]])
         ).alias("r")
     ).select("r.rule", "r.violations")
-    copies = reports.groupBy(*reports.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = reports.repartition(*reports.columns).groupBy(*reports.columns).agg(F.count(F.lit(1)).alias("_n"))
     repeated = copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations"))
     repeated = repeated.select(F.lit("repeated_row").alias("rule"), "violations")
     return stacked.unionByName(repeated)
