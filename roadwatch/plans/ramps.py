@@ -13,8 +13,12 @@ EXIT_LANE = 4
 
 
 def mixed_trajectories(reports: DataFrame) -> DataFrame:
-    """Trajectories seen at two positions in one second: several cars share the id."""
-    seconds = reports.groupBy(*TRAJECTORY, "time_s").agg(F.min("pos").alias("low"), F.max("pos").alias("high"))
+    """Trajectories seen at two positions in one second: several cars share the id.
+
+    Reports are dealt out by second before they are grouped: most stand alone in
+    theirs, and a scan that grouped them first would hold nearly all it reads.
+    """
+    seconds = reports.select(*TRAJECTORY, "time_s", "pos").repartition(*TRAJECTORY, "time_s").groupBy(*TRAJECTORY, "time_s").agg(F.min("pos").alias("low"), F.max("pos").alias("high"))
     return seconds.filter("low < high").select(*TRAJECTORY).distinct()
 
 
