@@ -36,13 +36,21 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(FOLDS)).cast("int")
 
 
-def _grams() -> Column:
-    """The buckets of words, pairs of neighbours and ends of words."""
-    return F.expr(f"flatten(zip_with(words, slice(words, 2, size(words)), (w, v) -> array({', '.join(_GRAMS)})))")
+def _with_grams(words: DataFrame) -> DataFrame:
+    """A row for each word, `w`, with the buckets of itself, of the pair with its neighbour `v`, and of its end.
+
+    `words` is replaced by these columns; a row without words stays, with a null `w`.
+    """
+    kept = [c for c in words.columns if c != "words"]
+    named = words.select(*kept, F.inline_outer(F.expr("arrays_zip(words, slice(words, 2, size(words)))")).alias("w", "v"))
+    return named.select(*kept, "w", *[F.expr(g).alias(f"gram{k}") for k, g in enumerate(_GRAMS)])
 
 
-def _gram_counts(docs: DataFrame, *keys: str) -> DataFrame:
-    return _words(docs).select(*keys, F.explode(_grams()).alias("gram")).groupBy(*keys, "gram").agg(F.count("*").alias("n"))
+def _gram_counts(docs: DataFrame) -> DataFrame:
+    """How often each bucket occurs in all rows, `raw`, and in those of each `fold`; one row a bucket keeps what is shuffled small."""
+    grams = _with_grams(_words(docs).select("fold", "words")).filter("w is not null")
+    return grams.select("fold", F.explode(F.array("gram0", "gram1", "gram2")).alias("gram")).groupBy("gram").agg(
+        F.count("*").alias("raw"), *[F.count(F.when(F.col("fold") == k, 1)).alias(f"fold{k}") for k in range(FOLDS)])
 
 
 def gram_weights(docs: DataFrame) -> DataFrame:
@@ -51,12 +59,11 @@ def gram_weights(docs: DataFrame) -> DataFrame:
     `trusted` marks the rows of `docs` that set the tone. Each bucket has FOLDS + 1 values
     in a row: from all trusted documents, then leaving out one fold each.
     """
-    found = _gram_counts(docs.select("text", F.when(F.col("trusted"), _fold()).alias("fold")), "fold")
-    every = docs.sparkSession.range(BUCKETS).select(F.lit(None).cast("int").alias("fold"), F.col("id").cast("int").alias("gram"), F.lit(0).cast("long").alias("n"))
+    found = _gram_counts(docs.select("text", F.when(F.col("trusted"), _fold()).alias("fold")))
     names = ["raw", *[f"fold{k}" for k in range(FOLDS)]]
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("gram"), *[F.lit(0).cast("long").alias(n) for n in names])
     # Written down, which frees the texts shuffled to find the trusted ones.
-    counts = written_copy(found.unionByName(every).groupBy("gram").agg(F.sum("n").alias("raw"), *[
-        F.sum(F.when(F.col("fold") == k, F.col("n")).otherwise(0)).alias(f"fold{k}") for k in range(FOLDS)]))
+    counts = written_copy(found.unionByName(every).groupBy("gram").agg(*[F.sum(n).alias(n) for n in names]))
     total = counts.agg(*[F.sum(n).alias(n) for n in names]).first()
     own, size = [F.col(n) for n in names[1:]], sum(total[1:])
     all_good = sum(own[1:], own[0])
@@ -70,14 +77,20 @@ def gram_weights(docs: DataFrame) -> DataFrame:
     return reliable_copy(listed.select(F.flatten("all.values").alias("weights")))
 
 
-def _with_ratios(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add the mean weight of each row's grams and, for trusted rows of ten words, the one without their own fold."""
+def _with_ratios(counted: DataFrame, weights: DataFrame) -> DataFrame:
+    """Replace `words` by the mean weight of each row's grams, and by the one without the row's own fold."""
+    kept = [c for c in counted.columns if c != "words"]
+    # The number tells repeated rows apart.
+    grams = _with_grams(counted.withColumns({"row": F.monotonically_increasing_id(), "fold": _fold()}))
 
-    def mean(model: str) -> Column:
-        return F.expr(f"aggregate(grams, 0D, (a, g) -> a + get(weights, {FOLDS + 1} * g + {model})) / greatest(size(grams), 1)")
+    def weight(model: Column) -> Column:
+        one, two, three = [F.get(weights.scalar(), (FOLDS + 1) * F.col(f"gram{k}") + model) for k in range(3)]
+        return F.when(F.col("w").isNotNull(), one + two + three).otherwise(0.0)
 
-    named = docs.withColumn("grams", _grams()).withColumn("fold", _fold()).withColumn("weights", weights.scalar())
-    return named.withColumns({"ratio": mean("0"), "apart": F.when(F.col("trusted") & (F.size("words") >= 10), mean("fold + 1"))})
+    weighed = grams.select("row", *kept, weight(F.lit(0)).alias("ratio"), weight(F.col("fold") + 1).alias("apart"))
+    size = F.greatest(3 * F.col("n_words"), F.lit(1))
+    return weighed.groupBy("row", *kept).agg(F.sum("ratio").alias("ratio"), F.sum("apart").alias("apart")).select(
+        *kept, (F.col("ratio") / size).alias("ratio"), (F.col("apart") / size).alias("apart"))
 
 
 def quality_verdicts(docs: DataFrame, trusted: DataFrame, lost_share: float = LOST_SHARE) -> DataFrame:
@@ -89,9 +102,9 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, lost_share: float = LO
     text must fit a task's memory several times. Without a trusted document of ten
     words to set the cut-off, the counts alone decide.
     """
+    docs = docs.select("doc_id", "text")
     known = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    docs = docs.select("doc_id", "text").join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    weights = gram_weights(docs)
+    weights = gram_weights(docs.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False))))
     text = F.coalesce("text", F.lit(""))
     own = _words(docs)
     own = own.withColumn("windows", F.expr(_WINDOWS)).withColumn("lines", F.expr(_LINES))
@@ -101,15 +114,17 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, lost_share: float = LO
         (p, k) -> p.h <=> get(pairs, k - 1).h or p.h <=> get(pairs, k + 1).h), p -> p.i))"""))
     own = own.withColumn("n_repeat_words", F.expr("""coalesce(aggregate(transform(starts,
         (s, k) -> least(5, coalesce(get(starts, k + 1), s + 5) - s)), 0L, (a, x) -> a + x), 0L)"""))
-    own = written_copy(_with_ratios(own, weights).select(
-        "doc_id",
+    own = own.select(
+        "doc_id", "words",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words", "ratio", "apart",
-    ))
-    cut_off = own.agg(F.percentile("apart", F.lit(lost_share))).first()[0]
+        "n_repeat_words",
+    )
+    own = written_copy(_with_ratios(own, weights))
+    # Only the trusted ones are joined by their scores, so texts need not travel for it.
+    cut_off = own.filter("n_words >= 10").join(known, "doc_id", "left_semi").agg(F.percentile("apart", F.lit(lost_share))).first()[0]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     reads_well = F.lit(True) if cut_off is None else F.col("ratio") >= cut_off
     return own.drop("apart").withColumn("base_failed", failed).withColumn("kept", ~failed & reads_well)

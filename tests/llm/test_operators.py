@@ -126,6 +126,19 @@ def test_quality_counts(docs):
     assert got[3].n_words == 60 and got[3].n_repeat_words == 0 and got[3].kept
 
 
+def test_texts_are_scored_where_they_are_read(docs, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality, "written_copy", lambda df: written.append(df) or df.localCheckpoint())
+    quality.quality_verdicts(docs, docs)
+    assert "ratio" in written[-1].columns and "Join" not in written[-1]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_with_one_id_are_judged_apart(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, None), (None, "c")], "doc_id long, text string")
+    got = [(r.doc_id, r.n_words, r.ratio == 0) for r in quality.quality_verdicts(rows, rows).collect()]
+    assert Counter(got) == {(1, 2, False): 2, (1, 0, True): 1, (None, 1, False): 1}
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_quality_errors_are_few_at_any_size(spark, data_root, size):
     docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet")
