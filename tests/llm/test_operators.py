@@ -235,3 +235,31 @@ def test_words_of_one_class_are_told_apart_by_what_stands_before():
     model.train(pattern)
     right, wrong = model.scores([np.array([1, first, 2, second] * 5), np.array([1, second, 2, first] * 5)])
     assert right > wrong + 2
+
+
+def test_words_are_numbered_as_plain_splitting_finds_them():
+    import pyarrow as pa
+
+    long = "x" * 300_000  # longer than what is hashed at once
+    texts = ["The cat  the\tCAT", None, "", " \x0b\x1c a\u00a0b \u00c9t\u00e9", "ab", "cd", "ba", long + " y " + long, long[1:], "word wodr\n"]
+    ids, lengths = language_model.word_ids(pa.array(["not read", *texts]).slice(1))
+    words = [(text or "").encode().lower().split() + [None] for text in texts]
+    assert lengths.tolist() == [len(own) for own in words]
+    pairs = set(zip([w for own in words for w in own], ids.tolist()))
+    assert len(pairs) == len({w for w, _ in pairs}) == len({i for _, i in pairs})
+    assert all((i == language_model.END) == (w is None) for w, i in pairs)
+
+
+def test_single_word_scores_follow_counts(spark):
+    import math
+    from collections import Counter
+
+    texts = {1: "the cat sat " * 30, 2: "The dog", 3: None, 4: "a cat a bird", 5: "unseen cat"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    words = {i: (t or "").lower().split() + [None] for i, t in texts.items()}
+    counts = Counter(w for i, own in words.items() if i != 5 for w in own)
+    norm = sum(counts.values()) + len(counts) + 1
+    got = {r.doc_id: r for r in language_model.likelihoods(docs, F.col("doc_id") == 5).collect()}
+    for i, own in words.items():
+        assert (got[i].n_tokens, got[i].n_known) == (len(own), sum(w in counts for w in own))
+        assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 1) / norm) for w in own))
